@@ -28,3 +28,60 @@ def unit_names(org_units: DataFrame, kind: str, id_col: str, name_col: str) -> D
         .groupBy(F.col("id").alias(id_col))
         .agg(F.min("name").alias(name_col))
     )
+
+
+def _spark(df: DataFrame):
+    return df.sparkSession
+
+
+def number_rows(df: DataFrame, order: list[str], col: str = "row_no", n_ranges: int | None = None) -> DataFrame:
+    """Consecutive numbers 1, 2, 3, ... in the total order ``order``, without a global window.
+
+    Rows are range-partitioned on the order (balanced even when one leading
+    value is hot, since the order is total), numbered within each range, and
+    shifted by the sizes of the ranges before them.  The ranged rows are
+    checkpointed to the shared folder first, so the sampled range bounds are
+    computed once and survive a lost executor.
+    """
+    from pyspark.sql import Window
+
+    n = n_ranges or int(_spark(df).conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+        .checkpoint(eager=True)
+    )
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_range", "_local", "_offset")
+    )
+
+
+def rank_by_id(df: DataFrame, group: list[str], id_col: str = "id", col: str = "rank",
+               chunk: int = 1 << 16) -> DataFrame:
+    """Rank 1, 2, 3, ... by a unique integer id within each group, without one task per group.
+
+    Rows are numbered inside chunks of ``chunk`` consecutive ids, which bounds
+    every window partition to ``chunk`` rows however large the group, and
+    shifted by the row counts of the group's earlier chunks.  The chunk counts
+    are a small table: one row per non-empty chunk.
+    """
+    from pyspark.sql import Window
+
+    keyed = df.withColumn("_chunk", F.floor(F.col(id_col) / F.lit(chunk)))
+    local = keyed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(id_col))
+    )
+    sizes = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, [*group, "_chunk"])
+        .withColumn(col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_chunk", "_local", "_offset")
+    )
