@@ -53,10 +53,24 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+CSV_OPTIONS = {
+    "header": True,
+    # Text is written exactly as stored: no trimming, and "" kept apart from null.
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": None,
+    "emptyValue": '""',
+}
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a report as CSV files with a header row and return the rows read back."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    df.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if v is not None}).csv(path)
+    return (
+        df.sparkSession.read.schema(df.schema)
+        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
 
 
 def write_outcomes(outcomes: DataFrame, path: str, status_col: str = "status") -> None:
