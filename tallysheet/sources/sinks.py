@@ -87,3 +87,20 @@ def write_payloads(payloads: DataFrame, path: str, column: str = "payload") -> N
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def complete_versions(spark: SparkSession, root: str, prefix: str = "through=") -> list[tuple[int, str]]:
+    """``(number, path)`` of every complete version folder ``<root>/<prefix><number>``, in order."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return []
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
+            path = status.getPath().toString()
+            if is_complete(spark, path):
+                found.append((int(name[len(prefix):]), path))
+    return sorted(found)
