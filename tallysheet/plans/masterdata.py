@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallysheet.operators import feeds as fd
 from tallysheet.operators import masterdata as md
+from tallysheet.sources.sinks import write_version
 from tallysheet.sources.tables import Tables
 
 RULE_SEARCH_TERM = "ERP-24"
@@ -35,3 +36,17 @@ def search_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job time in the ERP's conventions."""
     return fd.conform_feed(Tables(spark, data_dir).job_time)
+
+
+def apply_deduction_changes(deductions: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
+    """Upsert a deduction change feed; the outcomes and the new version are written under ``folder``."""
+    next_rows, outcomes = md.upsert_deductions(deductions, changes)
+    write_version(outcomes, f"{folder}/outcomes")
+    return write_version(next_rows, f"{folder}/deductions")
+
+
+def apply_rule_changes(rules: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
+    """Apply job rule changes; the outcomes and the new version are written under ``folder``."""
+    next_rules, outcomes = md.update_job_rules(rules, changes)
+    write_version(outcomes, f"{folder}/outcomes")
+    return write_version(next_rules, f"{folder}/job_rules")
