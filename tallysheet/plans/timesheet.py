@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallysheet.operators import billing, timesheet as ts
-from tallysheet.plans.defaults import END, START
+from tallysheet.plans.defaults import AS_OF, END, START
+from tallysheet.session import run_dir
+from tallysheet.sources.sinks import replace_partitions
 from tallysheet.sources.tables import Tables
 
+# The early cut of the stored timesheet that a later computation refreshes.
+EARLY_END = dt.date(2024, 2, 29)
+LATE_START = dt.date(2024, 2, 1)
+EARLY_ARRIVAL = dt.datetime(2024, 3, 1)
+
 
 def roster_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enabled worker of branch 1 on every day of the quarter."""
@@ -49,3 +59,36 @@ def billable_of(t: Tables, start=START, end=END) -> DataFrame:
 def billable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billable hours per worker-day of the quarter."""
     return billable_of(Tables(spark, data_dir))
+
+
+def refresh_window(t: Tables, as_of, table: str, look_back_days: int = 34) -> DataFrame:
+    """Rebuild the timesheet of the window ``as_of - look_back_days`` to ``as_of`` into ``table``.
+
+    The table is partitioned by work date and only the window's dates are
+    overwritten (dynamic partition overwrite), so earlier dates keep their
+    rows.  Spark commits the new partitions only when the job succeeds, so a
+    stopped run leaves the previous window in place, and a rerun writes the
+    same rows.  Returns the window as written.
+    """
+    start = as_of - dt.timedelta(days=look_back_days)
+    replace_partitions(timesheet_of(t, start, as_of), table, "work_date")
+    stored = t.spark.read.parquet(table)
+    return stored.where(F.col("work_date").between(F.lit(start), F.lit(as_of))).select(
+        "user_id", "work_date", "name", "job_code", "minutes", "leave_id",
+        "branch_id", "department_id", "user_category_id", "employee_category_id",
+        "designation_id", "section_id", "group3_id",
+    )
+
+
+def refresh_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly rebuild of the 35 days ending 2024-03-31, written partitioned by date."""
+    return refresh_window(Tables(spark, data_dir), AS_OF, f"{run_dir(spark, 'refresh_timesheet')}/timesheet")
+
+
+def replace_timesheet_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January and February from entries that arrived before March, refreshed by February and March from all."""
+    t = Tables(spark, data_dir)
+    early = t.job_time.where(F.col("entered_at") < F.lit(EARLY_ARRIVAL))
+    base = timesheet_of(t, START, EARLY_END, job_time=early)
+    newer = timesheet_of(t, LATE_START, END)
+    return ts.replace_keys(base, newer).select("user_id", "work_date", "job_code", "minutes", "leave_id")
