@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallysheet.operators import periods as pp
+from tallysheet.sources.sinks import write_version
 from tallysheet.sources.tables import Tables
 
 
@@ -32,3 +33,16 @@ def roll_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.roll_periods(periods, pp.active_periods(periods)).select(
         "id", "from_date", "to_date", "trigger_at", "rolled"
     )
+
+
+def maintain(periods: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
+    """Apply insert, patch and delete changes; the outcomes and the new settings are written under ``folder``.
+
+    Returns the new settings, each validated, with its status.
+    """
+    next_periods, outcomes = pp.maintain_periods(periods, changes)
+    write_version(outcomes, f"{folder}/outcomes")
+    written = write_version(next_periods, f"{folder}/periods")
+    return pp.validate_periods(written).select(
+        "id", "department_id", "user_category_id", "trigger_at", "from_date", "to_date", "active", "status"
+    )
