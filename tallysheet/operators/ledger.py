@@ -321,3 +321,40 @@ def sync_run_failures(acks: DataFrame) -> DataFrame:
     failed = acks.where(F.col("error"))
     counts = failed.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_failed"))
     return failed.join(counts, "run_id")
+
+
+def replay_scope(ledger: DataFrame, acks: DataFrame, run_id: int) -> tuple[DataFrame, object, object]:
+    """What an earlier send run covered: its user categories and the first and last work date.
+
+    The run's acks are matched to ledger rows as in :func:`apply_acks`.
+    Returns ``(categories, start, end)``; the dates are one aggregate row.
+    """
+    keys = (
+        acks.where(F.col("run_id") == run_id)
+        .withColumn("work_date", F.expr("try_to_date(substring(trans_date, 1, 10), 'yyyy-MM-dd')"))
+        .select("personnel_no", "work_date", "job_code").distinct()
+    )
+    rows = ledger.join(keys, ["personnel_no", "work_date", "job_code"], "left_semi")
+    bounds = rows.agg(F.min("work_date"), F.max("work_date")).first()
+    return rows.select("user_category_id").distinct(), bounds[0], bounds[1]
+
+
+def replay_run(billable_for, ledger: DataFrame, acks: DataFrame, run_id: int) -> DataFrame:
+    """The billable rows of an earlier run's user categories and dates, recomputed.
+
+    ``billable_for(start, end)`` computes billable hours for a date range;
+    the rows are kept for the categories the run sent.  A run that matches
+    no ledger row recomputes nothing.
+    """
+    categories, start, end = replay_scope(ledger, acks, run_id)
+    if start is None:
+        return billable_for(None, None).limit(0)
+    rows = billable_for(start, end)
+    return rows.join(F.broadcast(categories), "user_category_id", "left_semi").select(*rows.columns)
+
+
+def replay_worker(billable: DataFrame, personnel: str, start, end) -> DataFrame:
+    """The billable rows of one worker (by personnel number) within ``[start, end]``."""
+    return billable.where(
+        (F.col("personnel_no") == personnel) & F.col("work_date").between(F.lit(start), F.lit(end))
+    )

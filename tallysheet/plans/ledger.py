@@ -147,3 +147,14 @@ def search_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.search_ledger(t.ledger, t.org_units, SEARCH_TERM).select(
         "id", "personnel_no", "work_date", "department_name", "synced", "error"
     )
+
+
+def replay_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billable rows of the first send run's categories and dates, recomputed from the timesheet."""
+    t = Tables(spark, data_dir)
+    first_run = t.acks.agg(F.min("run_id")).first()[0]
+
+    def billable_for(start, end):
+        return billable_of(t, start or START, end or END)
+
+    return lg.replay_run(billable_for, t.ledger, t.acks, first_run)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallysheet.operators import feeds as fd
 from tallysheet.operators import masterdata as md
-from tallysheet.sources.sinks import write_version
+from tallysheet.sources.sinks import write_outcomes, write_version
 from tallysheet.sources.tables import Tables
 
 RULE_SEARCH_TERM = "ERP-24"
@@ -50,3 +52,65 @@ def apply_rule_changes(rules: DataFrame, changes: DataFrame, folder: str) -> Dat
     next_rules, outcomes = md.update_job_rules(rules, changes)
     write_version(outcomes, f"{folder}/outcomes")
     return write_version(next_rules, f"{folder}/job_rules")
+
+
+RULE_FILE = T.StructType([
+    T.StructField("job_code", T.StringType()),
+    T.StructField("max_hours", T.StringType()),
+    T.StructField("break_hours", T.StringType()),
+    T.StructField("travel_hours", T.StringType()),
+])
+
+DEDUCTION_FILE = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("user_name", T.StringType()),
+    T.StructField("from_date", T.StringType()),
+    T.StructField("to_date", T.StringType()),
+    T.StructField("hours_per_day", T.StringType()),
+    T.StructField("remarks", T.StringType()),
+    T.StructField("department_id", T.StringType()),
+])
+
+
+def _read_upload(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An uploaded CSV with a header, every field as text, numbered by its line order in ``seq``.
+
+    Blank lines are skipped by the reader.  The line order is taken from the
+    file name and the row's position within its split, which is stable for
+    a given file.
+    """
+    rows = spark.read.schema(schema).options(header=True, ignoreLeadingWhiteSpace=False,
+                                             ignoreTrailingWhiteSpace=False).csv(path)
+    return rows.withColumn("seq", F.monotonically_increasing_id())
+
+
+def upload_job_rules(spark: SparkSession, path: str, rules: DataFrame, folder: str) -> DataFrame:
+    """Read a job rule CSV, apply its valid rows to existing rules, and write success and failure files.
+
+    Hours that are not numbers count as missing and fail validation.
+    Returns the new rules, also written under ``folder``.
+    """
+    upload = _read_upload(spark, path, RULE_FILE)
+    changes = upload.select(
+        "seq", F.trim("job_code").alias("job_code"),
+        *[F.expr(f"try_cast({c} AS decimal(10,3))").alias(c) for c in md.HOUR_FIELDS],
+    )
+    next_rules, outcomes = md.update_job_rules(rules, changes)
+    write_outcomes(outcomes.join(upload.drop("job_code"), "seq"), f"{folder}/outcomes")
+    return write_version(next_rules, f"{folder}/job_rules")
+
+
+def upload_deductions(spark: SparkSession, path: str, deductions: DataFrame, folder: str) -> DataFrame:
+    """Read a deduction CSV, upsert its valid rows by worker, and write success and failure files."""
+    upload = _read_upload(spark, path, DEDUCTION_FILE)
+    changes = upload.select(
+        "seq", F.trim("user_id").alias("user_id"), "user_name",
+        F.expr("try_to_date(from_date, 'yyyy-MM-dd')").alias("from_date"),
+        F.expr("try_to_date(to_date, 'yyyy-MM-dd')").alias("to_date"),
+        F.expr("try_cast(hours_per_day AS decimal(10,3))").alias("hours_per_day"),
+        "remarks",
+        F.expr("try_cast(department_id AS int)").alias("department_id"),
+    )
+    next_rows, outcomes = md.upsert_deductions(deductions, changes)
+    write_outcomes(outcomes.join(upload.drop("user_id"), "seq"), f"{folder}/outcomes")
+    return write_version(next_rows, f"{folder}/deductions")
