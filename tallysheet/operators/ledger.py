@@ -35,7 +35,7 @@ def max_id(ledger: DataFrame) -> int:
 
 
 def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
-                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                 policy: Policy = DEFAULT_POLICY, id_base: int | None = None) -> DataFrame:
     """Merge billable worker-days into the ledger; one row per ledger row plus one per new day.
 
     The key is personnel number and work date, without the job; every ledger
@@ -50,6 +50,9 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
     When ``start`` and ``end`` bound the billable dates, ledger rows outside
     them pass straight through and only the window's rows take part in the
     join, so the merge shuffles the window rather than the whole history.
+
+    ``id_base`` is the highest id in use when ``ledger`` is only a part of the
+    stored ledger (an incremental merge); by default it is ``ledger``'s own.
     """
     bill = billable.select(
         *LEDGER_KEY,
@@ -85,7 +88,7 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
     new_rows = joined.where(F.col("_in_ledger").isNull())
     numbered = number_rows(new_rows, ["personnel_no", "work_date", "_user_id"], col="_row_no")
     inserted = numbered.select(
-        (F.lit(max_id(ledger)) + F.col("_row_no")).alias("id"), *LEDGER_KEY,
+        (F.lit(max_id(ledger) if id_base is None else id_base) + F.col("_row_no")).alias("id"), *LEDGER_KEY,
         F.col("_job").alias("job_code"),
         F.col("_hours").alias("hours"),
         F.lit(policy.ledger_category).alias("category"),
@@ -161,16 +164,20 @@ def sendable(ledger: DataFrame) -> DataFrame:
     return ledger.where(~F.col("synced") & ~F.col("error"))
 
 
-def export_batches(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def export_batches(ledger: DataFrame, policy: Policy = DEFAULT_POLICY, extra_group: list[str] | None = None,
+                   ) -> DataFrame:
     """Sendable rows numbered into batches of at most ``batch_size`` per department and category.
 
     Rows are ranked by id within (department, user category) and
     ``batch_no = ceil(rank / batch_size)``.  The rank is computed in bounded
     id chunks, so a department holding most rows is still spread over tasks.
+    ``extra_group`` names further columns that split the numbering, such as
+    the pay period.
     """
-    ranked = rank_by_id(sendable(ledger), ["department_id", "user_category_id"], "id", col="_rank")
+    extra = list(extra_group or [])
+    ranked = rank_by_id(sendable(ledger), ["department_id", "user_category_id", *extra], "id", col="_rank")
     return ranked.select(
-        "id", "department_id", "user_category_id",
+        "id", "department_id", "user_category_id", *extra,
         F.ceil(F.col("_rank") / F.lit(policy.batch_size)).cast("int").alias("batch_no"),
         "personnel_no",
         F.date_format("work_date", "yyyy-MM-dd").alias("trans_date"),
@@ -178,7 +185,7 @@ def export_batches(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
-def batch_payloads(batches: DataFrame) -> DataFrame:
+def batch_payloads(batches: DataFrame, extra_group: list[str] | None = None) -> DataFrame:
     """One JSON document per batch: ``{"TransList": [...]}`` with its rows ordered by id.
 
     A batch holds at most ``batch_size`` rows, so each collected list is bounded.
@@ -191,7 +198,8 @@ def batch_payloads(batches: DataFrame) -> DataFrame:
         F.col("hours").alias("Hours"),
         F.col("category").alias("Category"),
     )
-    return batches.groupBy("department_id", "user_category_id", "batch_no").agg(
+    extra = list(extra_group or [])
+    return batches.groupBy("department_id", "user_category_id", *extra, "batch_no").agg(
         F.to_json(F.struct(F.array_sort(F.collect_list(item)).alias("TransList"))).alias("payload"),
         F.count(F.lit(1)).alias("n_rows"),
     )
