@@ -53,6 +53,23 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def write_once_partitioned(df: DataFrame, path: str, partition_col: str) -> bool:
+    """Write ``df`` to ``path`` partitioned by ``partition_col``, unless a complete write exists.
+
+    A partitioned write under dynamic partition overwrite leaves no
+    ``_SUCCESS`` file, so completion is recorded in a marker folder beside
+    the table (``<path>._ready``), written after the table.  Returns True when
+    this call wrote the table.
+    """
+    spark = df.sparkSession
+    marker = path.rstrip("/") + "._ready"
+    if is_complete(spark, marker):
+        return False
+    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    spark.range(1).write.mode("overwrite").parquet(marker)
+    return True
+
+
 CSV_OPTIONS = {
     "header": True,
     # Text is written exactly as stored: no trimming, and "" kept apart from null.
