@@ -72,7 +72,9 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
         in_window = F.col("work_date").between(_date(start), _date(end))
         outside = led.where(~in_window).drop("_in_ledger").withColumn("change", F.lit("unchanged"))
         led = led.where(in_window)
-    joined = led.join(bill, LEDGER_KEY, "full_outer")
+    # Both the kept and the inserted rows come from this one join; checkpointing it
+    # (to the shared checkpoint folder) computes the billable side once.
+    joined = led.join(bill, LEDGER_KEY, "full_outer").checkpoint(eager=True)
 
     existing = joined.where(F.col("_in_ledger"))
     take = (~F.col("synced")) & F.col("_billed").isNotNull()

@@ -5,6 +5,12 @@ aggregated to that key before any join, the roster comes from a generator
 rather than a cross join, and leave spans are clamped to the range and
 exploded to days, so all joins are equi-joins on one co-partitioned key and
 no group can grow beyond one worker-day.
+
+Joins with a table generated by ``explode`` carry a sort-merge hint
+(:func:`by_key`).  Spark's size estimate of a generated table ignores how many
+rows each input row expands to, so without the hint a roster of days could
+be broadcast on the strength of a small workers file.  AQE still turns a join
+into a broadcast at run time when a side's measured size is small.
 """
 
 from __future__ import annotations
@@ -20,6 +26,11 @@ from tallysheet.schemas import ORG_COLUMNS
 KEY = ["user_id", "work_date"]
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """``df`` marked for a sort-merge join: both sides shuffle (or keep) a partitioning by the key."""
+    return df.hint("merge")
+
+
 def _date(d) -> F.Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
 
@@ -96,8 +107,8 @@ def daily_timesheet(workers: DataFrame, job_time: DataFrame, leaves: DataFrame,
     totals = day_totals(job_time, start, end)
     leave = day_leaves(leaves, start, end).select(*KEY, "leave_id")
     return (
-        roster.join(totals, KEY, "left")
-        .join(leave, KEY, "left")
+        roster.join(by_key(totals), KEY, "left")
+        .join(by_key(leave), KEY, "left")
         .select(
             "user_id", "work_date", "name", "job_code",
             F.coalesce(F.col("minutes"), F.lit(0)).cast("int").alias("minutes"),
@@ -119,7 +130,7 @@ def job_day_minutes(workers: DataFrame, job_time: DataFrame, start, end,
         .groupBy(*KEY, "job_code")
         .agg(F.sum("minutes").alias("minutes"))
     )
-    return roster.join(per_job, KEY, "left").select(
+    return roster.join(by_key(per_job), KEY, "left").select(
         "user_id", "work_date", "job_code",
         F.coalesce(F.col("minutes"), F.lit(0)).cast("int").alias("minutes"),
     )
@@ -147,7 +158,7 @@ def leave_days(workers: DataFrame, leaves: DataFrame, start, end,
                branch: int = DEFAULT_POLICY.roster_branch) -> DataFrame:
     """Roster days covered by leave, with the greatest covering code and the covering row count."""
     roster = roster_calendar(workers, start, end, branch)
-    return roster.join(day_leaves(leaves, start, end), KEY, "inner").select(
+    return roster.join(by_key(day_leaves(leaves, start, end)), KEY, "inner").select(
         "user_id", "work_date", "leave_id", "n_leaves"
     )
 
