@@ -130,3 +130,35 @@ def punch_report(punches: DataFrame, workers: DataFrame, org_units: DataFrame,
     """Pairs and durations of the selected punches of one branch."""
     selected = select_punches(punches, workers, org_units, cutoff, branch).select("user_id", "ts", "io_type")
     return shift_durations(pair_punches(selected))
+
+
+def open_shifts(durations: DataFrame) -> DataFrame:
+    """Worker-days whose punches leave a shift open, from :func:`shift_durations` rows.
+
+    ``open_ins`` counts INs that no OUT closed, night shifts excluded;
+    ``lone_outs`` counts OUTs that closed nothing, except the first OUT of a
+    day that ends the previous day's night shift.  Days with neither are
+    left out.  Everything is keyed on (worker, day): the night shift's
+    next-day OUT is found by an equi-join on the following date.
+    """
+    is_open_in = F.col("in_ts").isNotNull() & F.col("out_ts").isNull()
+    night_in = is_open_in & F.col("duration").isNotNull()
+    nights = (
+        durations.where(night_in)
+        .select("user_id", F.date_add("work_date", 1).alias("work_date"))
+        .distinct()
+        .withColumn("_ends_night", F.lit(1))
+    )
+    per_day = durations.groupBy(*DAY).agg(
+        F.count_if(is_open_in & F.col("duration").isNull()).alias("open_ins"),
+        F.count_if(F.col("in_ts").isNull()).alias("_outs"),
+    )
+    return (
+        per_day.join(nights, DAY, "left")
+        .select(
+            *DAY,
+            F.col("open_ins").cast("int").alias("open_ins"),
+            (F.col("_outs") - F.coalesce(F.col("_ends_night"), F.lit(0))).cast("int").alias("lone_outs"),
+        )
+        .where((F.col("open_ins") > 0) | (F.col("lone_outs") > 0))
+    )

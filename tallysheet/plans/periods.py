@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallysheet.operators import periods as pp
+from tallysheet.plans.defaults import AS_OF
+from tallysheet.plans.ledger import merged_ledger
 from tallysheet.sources.sinks import write_version
 from tallysheet.sources.tables import Tables
 
@@ -46,3 +48,9 @@ def maintain(periods: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     return pp.validate_periods(written).select(
         "id", "department_id", "user_category_id", "trigger_at", "from_date", "to_date", "active", "status"
     )
+
+
+def period_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync status of each active pay period setting as of 2024-03-31, over the ledger with the quarter merged in."""
+    t = Tables(spark, data_dir)
+    return pp.period_close(t.periods, merged_ledger(t), AS_OF)

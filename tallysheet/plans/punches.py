@@ -28,3 +28,9 @@ def punch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and durations of branch 9's processed punches."""
     t = Tables(spark, data_dir)
     return pn.punch_report(t.punches, t.workers, t.org_units)
+
+
+def missing_punches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worker-days of branch 9 with an IN that no OUT closed or an OUT that closed nothing."""
+    t = Tables(spark, data_dir)
+    return pn.open_shifts(pn.punch_report(t.punches, t.workers, t.org_units))
