@@ -139,9 +139,14 @@ def overlay_assignments(accepted: DataFrame, current: DataFrame | None = None) -
     return folded if untouched is None else folded.unionByName(untouched)
 
 
-def active_assignments(assignments: DataFrame, day) -> DataFrame:
-    """Assignments in force on ``day``, strictly inside both ends."""
+def active_assignments(assignments: DataFrame, day, inclusive: bool = False) -> DataFrame:
+    """Assignments in force on ``day``: strictly inside both ends, as the assignment screen looks them up.
+
+    ``inclusive=True`` also counts an assignment's first and last day.
+    """
     d = F.lit(day)
+    if inclusive:
+        return assignments.where(F.col("from_date") <= d).where(d <= F.col("to_date"))
     return assignments.where((F.col("from_date") < d) & (d < F.col("to_date")))
 
 

@@ -183,3 +183,50 @@ def test_category_three_periods_run_from_the_26th(spark):
         (D("2024-01-26"), 3, D("2024-01-26"), D("2024-02-25")),
     ]
     assert rows.where(F.col("user_category_id") == 3).count() == 2
+
+
+def test_active_assignments_leave_out_both_ends_unless_inclusive(spark):
+    rows = spark.createDataFrame([
+        ("W1", "X", D("2024-01-01"), D("2024-01-31")),
+        ("W2", "X", D("2024-01-15"), D("2024-02-15")),
+        ("W3", "X", D("2023-12-01"), D("2024-01-15")),
+    ], "user_id string, job_code string, from_date date, to_date date")
+    day = D("2024-01-15")
+    assert sorted(r.user_id for r in asg.active_assignments(rows, day).collect()) == ["W1"]
+    assert sorted(r.user_id for r in asg.active_assignments(rows, day, inclusive=True).collect()) == ["W1", "W2", "W3"]
+
+
+def test_personnel_numbers(spark):
+    from tallysheet.functions.exprs import personnel_no
+
+    df = spark.createDataFrame([("WK0000001",), ("SV-12AB",), ("123",), ("ABCDEF",), (None,)], "u string")
+    assert [r[0] for r in df.select(personnel_no("u")).collect()] == ["WK-0000001", "SV--12AB", "-123", "ABCDEF", None]
+
+
+def test_merge_is_idempotent_freezes_synced_rows_and_keeps_errors(spark):
+    day = D("2024-01-02")
+    ledger = spark.createDataFrame([
+        (1, "WK-1", day, "A", Decimal("12.0"), "Timesheet", 1, 10, 2, False, False, None, None),
+        (2, "WK-2", day, "A", Decimal("3.0"), "Timesheet", 1, 10, 2, True, False, None, None),
+        (3, "WK-3", day, "A", Decimal("4.0"), "Timesheet", 1, 10, 2, False, True, "closed job", None),
+    ], LEDGER)
+    billable = spark.createDataFrame([
+        ("WK1", "WK-1", day, "A", Decimal("9.0"), 1, 10, 2),
+        ("WK2", "WK-2", day, "B", Decimal("8.0"), 1, 10, 2),
+        ("WK3", "WK-3", day, "A", Decimal("5.0"), 1, 10, 2),
+        ("WK4", "WK-4", day, "A", Decimal("6.0"), 1, 10, 2),
+    ], "user_id string, personnel_no string, work_date date, job_code string, hours decimal(4,1), "
+       "branch_id int, department_id int, user_category_id int")
+    once = lg.merge_ledger(ledger, billable).drop("change")
+    got = {r.id: (r.personnel_no, r.job_code, float(r.hours), r.synced, r.error) for r in once.collect()}
+    assert got == {
+        1: ("WK-1", "A", 9.0, False, False),
+        2: ("WK-2", "A", 3.0, True, False),
+        3: ("WK-3", "A", 5.0, False, True),
+        4: ("WK-4", "A", 6.0, False, False),
+    }
+    once = spark.createDataFrame(once.collect(), once.schema)
+    twice = lg.merge_ledger(once, billable)
+    assert {r.change for r in twice.collect()} == {"unchanged"}
+    assert sorted(tuple(r) for r in twice.drop("change").collect()) == sorted(tuple(r) for r in once.collect())
+    assert sorted(r.id for r in lg.export_batches(once).collect()) == [1, 4]
