@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.functions.exprs import blank
+from tallysheet.operators.common import ROUND_SIZE, change_rounds
 from tallysheet.policy import DEFAULT_POLICY, Policy
 
 REQUEST_TIME = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -115,12 +116,8 @@ def _apply(state: Column, req: Column) -> Column:
     return F.when(covered, state).otherwise(F.concat(cut, added))
 
 
-def overlay_assignments(accepted: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Lay ``accepted`` requests (``seq``, ``user_id``, job and dates) over ``current`` assignments.
-
-    Returns the final intervals, one row each.  Workers without requests keep
-    their rows untouched and are not shuffled with the requests' fold.
-    """
+def _overlay_round(accepted: DataFrame, current: DataFrame | None) -> DataFrame:
+    """One fold of ``accepted`` over ``current``: each worker's requests in ``seq`` order."""
     interval = F.struct(*[F.col(c) for c in INTERVAL])
     reqs = accepted.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", *INTERVAL))).alias("_reqs")
@@ -139,6 +136,28 @@ def overlay_assignments(accepted: DataFrame, current: DataFrame | None = None) -
     return folded if untouched is None else folded.unionByName(untouched)
 
 
+def overlay_assignments(accepted: DataFrame, current: DataFrame | None = None,
+                        round_size: int = ROUND_SIZE) -> DataFrame:
+    """Lay ``accepted`` requests (``seq``, ``user_id``, job and dates) over ``current`` assignments.
+
+    Returns the final intervals, one row each.  Workers without requests keep
+    their rows untouched and are not shuffled with the requests' fold.  A
+    worker's requests are folded in rounds of at most ``round_size``
+    (:func:`change_rounds`), each round over the intervals the previous one
+    left, so a worker with a very long history never becomes one huge row;
+    the intervals themselves never overlap, so they are bounded by the
+    worker's calendar.
+    """
+    staged, n_rounds = change_rounds(accepted, ["user_id"], "seq", round_size)
+    if n_rounds <= 1:
+        return _overlay_round(accepted, current)
+    state = current
+    for r in range(n_rounds):
+        step = staged.where(F.col("_round") == r).drop("_round")
+        state = _overlay_round(step, state).checkpoint(eager=True)
+    return state
+
+
 def active_assignments(assignments: DataFrame, day, inclusive: bool = False) -> DataFrame:
     """Assignments in force on ``day``: strictly inside both ends, as the assignment screen looks them up.
 

@@ -85,3 +85,28 @@ def rank_by_id(df: DataFrame, group: list[str], id_col: str = "id", col: str = "
         .withColumn(col, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_chunk", "_local", "_offset")
     )
+
+
+# Most changes of one key that one fold step gathers into a single row.
+ROUND_SIZE = 10_000
+
+
+def change_rounds(changes: DataFrame, key: list[str], seq_col: str = "seq",
+                  size: int = ROUND_SIZE) -> tuple[DataFrame, int]:
+    """Split an ordered change feed into rounds of at most ``size`` changes per key.
+
+    Returns the changes with a ``_round`` column and the number of rounds.
+    Round ``r`` of a key holds its changes ranked ``r * size + 1`` to
+    ``(r + 1) * size`` by ``seq_col``, so folding the rounds one after another
+    applies every key's changes in order while no row ever holds more than
+    ``size`` of them.  The usual case, no key above ``size``, costs one
+    partial aggregate and gives a single round.
+    """
+    top = changes.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if top is None:
+        return changes.withColumn("_round", F.lit(0)), 0
+    if top <= size:
+        return changes.withColumn("_round", F.lit(0)), 1
+    ranked = rank_by_id(changes, key, seq_col, col="_rank")
+    staged = ranked.withColumn("_round", F.floor((F.col("_rank") - 1) / F.lit(size)).cast("int")).drop("_rank")
+    return staged, -(-int(top) // size)

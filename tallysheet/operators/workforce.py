@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.functions.exprs import blank, clean_worker_name
-from tallysheet.operators.common import number_rows
+from tallysheet.operators.common import ROUND_SIZE, change_rounds, number_rows
 
 # Name given to an uploaded designation whose name is blank.
 DEFAULT_DESIGNATION = "Default Designation"
@@ -220,16 +220,8 @@ def _leave_step(state: Column, change: Column) -> Column:
     )
 
 
-def apply_leave_changes(leaves: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a leave change feed in ``seq`` order per worker; returns the next leaves.
-
-    ``changes`` has ``seq``, ``user_id``, ``op`` (add, amend or cancel),
-    ``key_date`` (the start date that finds the leave to amend or cancel),
-    and new ``from_date`` and ``to_date``.  Adds get code ``L``; an amend
-    changes the dates of the leaves starting on ``key_date`` (null dates
-    keep theirs), so a later change can find it by its new start; a cancel
-    removes them.  Workers without changes keep their rows untouched.
-    """
+def _leave_round(leaves: DataFrame, changes: DataFrame) -> DataFrame:
+    """One fold of ``changes`` over ``leaves``: each worker's changes in ``seq`` order."""
     per_worker = changes.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "op", "key_date", "from_date", "to_date"))).alias("_changes")
     )
@@ -239,3 +231,25 @@ def apply_leave_changes(leaves: DataFrame, changes: DataFrame) -> DataFrame:
     folded = start.select("user_id", F.inline(F.aggregate("_changes", F.col("_state"), _leave_step)))
     untouched = leaves.join(per_worker.select("user_id"), "user_id", "left_anti")
     return untouched.select("user_id", "from_date", "to_date", "leave_id").unionByName(folded)
+
+
+def apply_leave_changes(leaves: DataFrame, changes: DataFrame, round_size: int = ROUND_SIZE) -> DataFrame:
+    """Apply a leave change feed in ``seq`` order per worker; returns the next leaves.
+
+    ``changes`` has ``seq``, ``user_id``, ``op`` (add, amend or cancel),
+    ``key_date`` (the start date that finds the leave to amend or cancel),
+    and new ``from_date`` and ``to_date``.  Adds get code ``L``; an amend
+    changes the dates of the leaves starting on ``key_date`` (null dates
+    keep theirs), so a later change can find it by its new start; a cancel
+    removes them.  Workers without changes keep their rows untouched.  A
+    worker's changes are folded in rounds of at most ``round_size``
+    (:func:`change_rounds`), so a long history never becomes one huge row.
+    """
+    staged, n_rounds = change_rounds(changes, ["user_id"], "seq", round_size)
+    if n_rounds <= 1:
+        return _leave_round(leaves, changes)
+    state = leaves.select("user_id", "from_date", "to_date", "leave_id")
+    for r in range(n_rounds):
+        step = staged.where(F.col("_round") == r).drop("_round")
+        state = _leave_round(state, step).checkpoint(eager=True)
+    return state

@@ -233,3 +233,25 @@ def test_audit_events_and_search(spark):
     assert rows[(2, "Failed")].type == "Error" and rows[(2, "Failed")].text.endswith("bad date")
     found = au.audit_search(events, {"created_by": "planner1", "method": " "}, t0, t0 + dt.timedelta(hours=1))
     assert [(r.request_id, r.status) for r in found.collect()] == [(3, "Pending"), (1, "Success"), (1, "Pending")]
+
+
+def test_leave_changes_in_rounds_match_one_fold(spark):
+    leaves = spark.createDataFrame([
+        ("WK1", D(2024, 1, 10), D(2024, 1, 12), "AL"),
+        ("WK2", D(2024, 1, 5), D(2024, 1, 5), "AL"),
+    ], LEAVES)
+    changes = spark.createDataFrame([
+        (1, "WK1", "amend", D(2024, 1, 10), D(2024, 1, 11), None),
+        (2, "WK1", "add", None, D(2024, 3, 1), D(2024, 3, 3)),
+        (3, "WK1", "amend", D(2024, 1, 11), D(2024, 1, 15), D(2024, 1, 16)),
+        (4, "WK1", "cancel", D(2024, 3, 1), None, None),
+        (5, "WK2", "add", None, D(2024, 2, 1), D(2024, 2, 2)),
+    ], "seq long, user_id string, op string, key_date date, from_date date, to_date date")
+    whole = sorted(tuple(r) for r in wf.apply_leave_changes(leaves, changes).collect())
+    assert whole == [
+        ("WK1", D(2024, 1, 15), D(2024, 1, 16), "AL"),
+        ("WK2", D(2024, 1, 5), D(2024, 1, 5), "AL"),
+        ("WK2", D(2024, 2, 1), D(2024, 2, 2), "L"),
+    ]
+    for size in (1, 2):
+        assert sorted(tuple(r) for r in wf.apply_leave_changes(leaves, changes, round_size=size).collect()) == whole

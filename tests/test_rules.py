@@ -230,3 +230,16 @@ def test_merge_is_idempotent_freezes_synced_rows_and_keeps_errors(spark):
     assert {r.change for r in twice.collect()} == {"unchanged"}
     assert sorted(tuple(r) for r in twice.drop("change").collect()) == sorted(tuple(r) for r in once.collect())
     assert sorted(r.id for r in lg.export_batches(once).collect()) == [1, 4]
+
+
+@pytest.mark.parametrize("round_size", [1, 3, 5])
+def test_overlay_in_rounds_matches_one_fold(spark, round_size):
+    initial = spark.createDataFrame([("W1", "X", D("2022-11-11"), LAST_DAY), ("W2", "Y", D("2023-01-01"), LAST_DAY)],
+                                    "user_id string, job_code string, from_date date, to_date date")
+    requests = [(seq, "W1", job, D(lo), D(hi)) for seq, ((job, lo, hi), _) in enumerate(OVERLAY_STEPS, start=1)]
+    requests.append((100, "W3", "Z", D("2024-01-01"), D("2024-01-31")))
+    accepted = spark.createDataFrame(requests, "seq long, user_id string, job_code string, from_date date, to_date date")
+    whole = sorted(tuple(r) for r in asg.overlay_assignments(accepted, initial).collect())
+    rounds = sorted(tuple(r) for r in asg.overlay_assignments(accepted, initial, round_size=round_size).collect())
+    assert rounds == whole
+    assert sorted(r[1:] for r in whole if r[0] == "W1") == sorted(expected_rows(OVERLAY_STEPS[-1][1]))
