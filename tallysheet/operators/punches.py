@@ -19,6 +19,8 @@ from tallysheet.policy import DEFAULT_POLICY, Policy
 
 IN, OUT = 0, 1
 DAY = ["user_id", "work_date"]
+# Most punches of one worker-day walked in a single window task.
+DAY_LIMIT = 100_000
 
 
 def processed_punches(punches: DataFrame) -> DataFrame:
@@ -49,14 +51,8 @@ def select_punches(punches: DataFrame, workers: DataFrame, org_units: DataFrame,
     )
 
 
-def pair_punches(punches: DataFrame) -> DataFrame:
-    """Pair each OUT with the oldest open IN of the same worker and day.
-
-    ``punches`` holds distinct ``(user_id, ts, io_type)`` rows.  Within a day
-    the order is minute, then OUT before IN, then time, so an IN and an OUT
-    in the same minute never pair.  Returns one row per IN (``out_ts`` null
-    when never closed) and per OUT that closed nothing (``in_ts`` null).
-    """
+def _pair_in_one_window(punches: DataFrame) -> DataFrame:
+    """The pairing of :func:`pair_punches` with one window over each worker-day."""
     is_in = F.col("io_type") == IN
     step = F.when(is_in, 1).otherwise(-1)
     order = Window.partitionBy(*DAY).orderBy(
@@ -65,8 +61,7 @@ def pair_punches(punches: DataFrame) -> DataFrame:
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     walked = (
-        punches.withColumn("work_date", F.to_date("ts"))
-        .withColumn("_step", step)
+        punches.withColumn("_step", step)
         .withColumn("_sum", F.sum("_step").over(upto))
         .withColumn("_floor", F.least(F.lit(0), F.coalesce(F.min("_sum").over(before), F.lit(0))))
     )
@@ -77,6 +72,12 @@ def pair_punches(punches: DataFrame) -> DataFrame:
         F.when(is_in, F.count_if(is_in).over(upto))
         .when(F.col("_closes"), F.count_if(F.col("_closes")).over(upto)),
     )
+    return _pairs_of(ranked)
+
+
+def _pairs_of(ranked: DataFrame) -> DataFrame:
+    """Rows of equal ``_k`` become one pair; OUTs that closed nothing stay alone."""
+    is_in = F.col("io_type") == IN
     pairs = (
         ranked.where(F.col("_k").isNotNull())
         .groupBy(*DAY, "_k")
@@ -91,6 +92,80 @@ def pair_punches(punches: DataFrame) -> DataFrame:
     )
     return pairs.select(*DAY, "in_ts", "out_ts").unionByName(lone_outs)
 
+def _pair_in_chunks(punches: DataFrame) -> DataFrame:
+    """The same pairing with every window bounded by one second of one direction.
+
+    A worker-day's order (minute, OUT before IN, time) is cut into chunks of
+    one minute, one direction and one second, which follow each other in that
+    order.  Running sums, minima and counts are taken inside each chunk and
+    shifted by the totals of the chunks before it, computed over the small
+    table of chunks; the result equals the single-window walk row for row.
+    """
+    is_in = F.col("io_type") == IN
+    chunk = [*DAY, "_m", "_o", "_s"]
+    inner = Window.partitionBy(*chunk).orderBy("ts")
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = inner.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = Window.partitionBy(*DAY).orderBy("_m", "_o", "_s").rowsBetween(Window.unboundedPreceding, -1)
+
+    rows = (
+        punches.withColumn("_step", F.when(is_in, 1).otherwise(-1))
+        .withColumn("_m", F.date_trunc("minute", "ts"))
+        .withColumn("_o", -F.col("io_type"))
+        .withColumn("_s", F.second("ts"))
+        .withColumn("_ls", F.sum("_step").over(upto))
+        .withColumn("_lmin", F.min("_ls").over(before))
+    )
+    sums = (
+        rows.groupBy(*chunk).agg(F.sum("_step").alias("_csum"), F.min("_ls").alias("_cmin"))
+        .withColumn("_off", F.coalesce(F.sum("_csum").over(earlier_chunks), F.lit(0)))
+    )
+    sums = sums.withColumn("_mprev", F.min(F.col("_off") + F.col("_cmin")).over(earlier_chunks))
+    walked = rows.join(sums.select(*chunk, "_off", "_mprev"), chunk)
+    total = F.col("_off") + F.col("_ls")
+    earlier = F.least(F.col("_mprev"), F.col("_off") + F.col("_lmin"))
+    floor = F.least(F.lit(0), F.coalesce(earlier, F.lit(0)))
+    flagged = walked.withColumn("_closes", ~is_in & ((total - F.col("_step") - floor) > 0))
+
+    counted = (
+        flagged.withColumn("_lin", F.count_if(is_in).over(upto))
+        .withColumn("_lcl", F.count_if(F.col("_closes")).over(upto))
+    )
+    offsets = (
+        flagged.groupBy(*chunk).agg(F.count_if(is_in).alias("_cin"), F.count_if(F.col("_closes")).alias("_ccl"))
+        .select(
+            *chunk,
+            F.coalesce(F.sum("_cin").over(earlier_chunks), F.lit(0)).alias("_oin"),
+            F.coalesce(F.sum("_ccl").over(earlier_chunks), F.lit(0)).alias("_ocl"),
+        )
+    )
+    ranked = counted.join(offsets, chunk).withColumn(
+        "_k",
+        F.when(is_in, F.col("_oin") + F.col("_lin"))
+        .when(F.col("_closes"), F.col("_ocl") + F.col("_lcl")),
+    )
+    return _pairs_of(ranked)
+
+
+def pair_punches(punches: DataFrame, day_limit: int = DAY_LIMIT) -> DataFrame:
+    """Pair each OUT with the oldest open IN of the same worker and day.
+
+    ``punches`` holds distinct ``(user_id, ts, io_type)`` rows.  Within a day
+    the order is minute, then OUT before IN, then time, so an IN and an OUT
+    in the same minute never pair.  Returns one row per IN (``out_ts`` null
+    when never closed) and per OUT that closed nothing (``in_ts`` null).
+
+    When no worker-day has more than ``day_limit`` punches (one partial
+    aggregate tells), each worker-day is walked in one window; otherwise the
+    walk is split into bounded chunks (:func:`_pair_in_chunks`), so a hot
+    worker-day never becomes one task.
+    """
+    days = punches.withColumn("work_date", F.to_date("ts"))
+    top = days.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if top is None or top <= day_limit:
+        return _pair_in_one_window(days)
+    return _pair_in_chunks(days)
+
 
 def shift_durations(pairs: DataFrame) -> DataFrame:
     """Add ``duration`` (``HH:mm``) to each pair, carrying night shifts into the next day.
@@ -98,17 +173,20 @@ def shift_durations(pairs: DataFrame) -> DataFrame:
     A closed pair lasts from the IN's minute of day to the OUT's.  An open IN
     that is the last row of its day lasts until the OUT of the worker's next
     row when that row is an unmatched OUT on the following day.  Rows are
-    ordered by the time of the punch that opened them; the following day's
-    first row is looked up by an equi-join on (worker, day), not by a window
-    over all of a worker's days.
+    ordered by the time of the punch that opened them.  A day's last row and
+    the following day's first row come from one aggregate per worker-day,
+    joined back by (worker, day) and by (worker, day before), so no window
+    spans a worker's days and no worker-day is sorted in one task.
     """
     opened = F.coalesce(F.col("in_ts"), F.col("out_ts"))
-    in_day = Window.partitionBy(*DAY).orderBy(opened, F.col("in_ts").isNotNull())
-    rows = pairs.withColumn("_last", F.lead(F.lit(1)).over(in_day).isNull())
-    first_of_day = rows.groupBy(*DAY).agg(
+    place = F.struct(opened.alias("opened"), F.col("in_ts").isNotNull().alias("has_in"))
+    ends = pairs.groupBy(*DAY).agg(
+        F.max(place).alias("_last_place"),
         F.min_by(F.struct(F.col("in_ts").isNull().alias("lone_out"), F.col("out_ts").alias("out_ts")),
-                 F.struct(opened, F.col("in_ts").isNotNull())).alias("_first")
-    ).select(
+                 place).alias("_first"),
+    )
+    rows = pairs.join(ends.select(*DAY, "_last_place"), DAY).withColumn("_last", place == F.col("_last_place"))
+    first_of_day = ends.select(
         "user_id",
         F.date_sub("work_date", 1).alias("work_date"),
         F.col("_first.lone_out").alias("_next_lone_out"),

@@ -78,3 +78,19 @@ def test_open_shifts_match_a_brute_force_walk(spark):
     assert got == want
     assert ("WK9", dt.date(2024, 1, 5)) not in got and ("WK9", dt.date(2024, 1, 6)) not in got
     assert any(v[0] for v in want.values()) and any(v[1] for v in want.values())
+
+
+def test_chunked_pairing_matches_one_window(spark):
+    base = dt.datetime(2024, 1, 3, 8, 0, 5)
+    # Several punches in one second of one direction, so chunks hold more than one row.
+    same_second = [("WK7", base + dt.timedelta(microseconds=us), io, True)
+                   for us, io in [(1, IN), (2, IN), (3, IN), (300_000, OUT), (400_000, OUT)]]
+    late = [("WK7", dt.datetime(2024, 1, 3, 9, 0, 5, us), OUT, True) for us in (1, 2, 3, 4)]
+    rows = made_up_punches(11) + same_second + late
+    punches = pn.processed_punches(spark.createDataFrame(rows, PUNCHES))
+    whole = sorted((tuple(r) for r in pn.pair_punches(punches).collect()), key=repr)
+    chunked = sorted((tuple(r) for r in pn.pair_punches(punches, day_limit=1).collect()), key=repr)
+    assert chunked == whole
+    assert any(r[2] is None for r in whole) and any(r[3] is None for r in whole)
+    chunked_shifts = pn.open_shifts(pn.shift_durations(pn.pair_punches(punches, day_limit=1)))
+    assert {(r.user_id, r.work_date): (r.open_ins, r.lone_outs) for r in chunked_shifts.collect()} == brute_force(rows)
