@@ -243,3 +243,68 @@ def test_overlay_in_rounds_matches_one_fold(spark, round_size):
     rounds = sorted(tuple(r) for r in asg.overlay_assignments(accepted, initial, round_size=round_size).collect())
     assert rounds == whole
     assert sorted(r[1:] for r in whole if r[0] == "W1") == sorted(expected_rows(OVERLAY_STEPS[-1][1]))
+
+
+def brute_overlay(rows, requests):
+    """The overlay step by step in plain Python: skip a request a same-job row contains, else cut and add."""
+    state = {}
+    for user, job, lo, hi in rows:
+        state.setdefault(user, []).append((job, lo, hi))
+    one = dt.timedelta(days=1)
+    for _, user, job, lo, hi in sorted(requests):
+        held = state.setdefault(user, [])
+        if any(j == job and a <= lo and hi <= b for j, a, b in held):
+            continue
+        cut = []
+        for j, a, b in held:
+            for piece in ((j, a, min(b, lo - one)), (j, max(a, hi + one), b)):
+                if piece[1] <= piece[2]:
+                    cut.append(piece)
+        state[user] = cut + [(job, lo, hi)]
+    return sorted((u, j, a, b) for u, held in state.items() for j, a, b in held)
+
+
+def test_overlay_matches_a_step_by_step_walk_and_never_overlaps(spark):
+    import random
+
+    rnd = random.Random(5)
+    start = D("2024-01-01")
+
+    def day(n):
+        return start + dt.timedelta(days=n)
+
+    rows = [("W1", "X", day(0), day(60)), ("W2", "Y", day(10), day(20)), ("W2", "Z", day(30), day(40))]
+    requests = []
+    for seq in range(1, 121):
+        lo = rnd.randint(0, 80)
+        requests.append((seq, rnd.choice(["W1", "W2", "W3"]), rnd.choice("XYZ"), day(lo), day(lo + rnd.randint(0, 25))))
+    current = spark.createDataFrame(rows, "user_id string, job_code string, from_date date, to_date date")
+    accepted = spark.createDataFrame(requests, "seq long, user_id string, job_code string, from_date date, to_date date")
+    got = sorted(tuple(r) for r in asg.overlay_assignments(accepted, current)
+                 .select("user_id", "job_code", "from_date", "to_date").collect())
+    assert got == brute_overlay(rows, requests)
+    by_user = {}
+    for user, _, a, b in got:
+        by_user.setdefault(user, []).append((a, b))
+    for spans in by_user.values():
+        spans.sort()
+        assert all(prev[1] < nxt[0] for prev, nxt in zip(spans, spans[1:]))
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import os
+
+    from tallysheet.plans import ledger as ledger_plans, punches as punch_plans, timesheet as timesheet_plans
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    jobs = [timesheet_plans.billable_hours, punch_plans.pair_punches, ledger_plans.merge_ledger]
+    key = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            return [sorted((tuple(r) for r in job(spark, folder).collect()), key=repr) for job in jobs]
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", key)
+
+    assert run(3) == run(13)
