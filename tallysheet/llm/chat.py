@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 # A turn is <|role|>text</s>.  A backslash parts whatever in a role or text looks like a control string of this or other
 # common templates: <|  |>  <s>  </s>  [INST]  [/INST].
-_CONTROL = re.compile(r"([<\[|])(\\*)(\||>|/?s>|/?INST\])")
-_ESCAPED = re.compile(r"([<\[|])\\(\\*)(\||>|/?s>|/?INST\])")
+_CONTROL = re.compile(r"([<\[|])(\\*)(?=\||>|/?s>|/?INST\])")
+_ESCAPED = re.compile(r"([<\[|])\\(\\*)(?=\||>|/?s>|/?INST\])")
 _TURN = re.compile(r"<\|(.*?)\|>(.*?)</s>", re.DOTALL)
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 
 
 def escape(text: str) -> str:
-    return _CONTROL.sub(r"\1\\\2\3", text)
+    return _CONTROL.sub(r"\1\\\2", text)
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1\2\3", text)
+    return _ESCAPED.sub(r"\1\2", text)
 
 
 @dataclass(frozen=True)
