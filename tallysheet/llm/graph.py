@@ -22,24 +22,23 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    before = None
-    while (now := _state(links)) != before:
-        before = now
-        links = _to_smallest(_to_smallest(links, larger=True), larger=False).checkpoint()
+    while not _settled(links):
+        links = _to_smallest(_to_smallest(links, larger=True), larger=False).distinct().checkpoint()
     roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
-def _state(links: DataFrame) -> tuple:
-    """Count and order-free checksum of the links."""
-    mark = F.xxhash64("u", "v")
-    return tuple(links.agg(F.count("*"), F.bit_xor(mark), F.sum(F.shiftright(mark, 32))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether each node is linked to one smaller node at most, and that one to none."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("below")).union(links.select("v", F.lit(0)))
+    counted = ends.groupBy("node").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return counted.where("below > 1 or below = 1 and least = 0").isEmpty()
 
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Links from the larger neighbours (or the smaller ones and the node itself) to the smallest neighbour.
 
-    ``links`` holds each link once, larger end first.
+    ``links`` holds the larger end of each link first.
     """
     if larger:
         both = links.union(links.select("v", "u"))
@@ -49,4 +48,4 @@ def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
         least = links.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("n"), "m")
         joined = links.join(least, F.col("u") == F.col("n"))
         moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select(F.col("n").alias("u"), F.col("m").alias("v")))
-    return moved.where(F.col("u") != F.col("v")).distinct()
+    return moved.where(F.col("u") != F.col("v"))
