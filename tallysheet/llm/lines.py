@@ -15,7 +15,7 @@ from tallysheet.operators.common import bounded_broadcast
 # SimHashes at most 2 bits apart share at least 2 of their 4 blocks of 16 bits.
 MAX_BITS = 2
 PAIRS = [(0xFFFF << 16 * a) | (0xFFFF << 16 * b) for a, b in combinations(range(4), 2)]
-# Lines are compared in pieces of so many characters, which bounds the work on very long ones.
+# Lines are compared in pieces of so many words, which bounds the work on very long ones.
 PIECE = 2_000
 # Lines, as hashes with their first places, that are sent to every executor to fetch their texts.
 BROADCAST_LINES = 500_000
@@ -25,9 +25,9 @@ def _signed(mask: int) -> Column:
     return F.lit(mask - (mask >> 63 << 64))
 
 
-def normalised(line: str) -> Column:
-    """Letters and digits in lower case, with one space for whatever lies between them."""
-    return F.trim(F.regexp_replace(F.lower(F.col(line)), r"[^\p{L}\p{N}]+", " "))
+def words_of(line: str) -> Column:
+    """Runs of letters and digits in lower case."""
+    return F.array_remove(F.split(F.lower(F.col(line)), r"[^\p{L}\p{N}]+"), "")
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
@@ -36,8 +36,8 @@ def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 def _simhashes(lines: DataFrame, min_words: int) -> DataFrame:
     """``doc, at, line`` (its hash) and ``mark`` (its SimHash over words) of lines with enough words."""
-    cut = lines.withColumn("line", normalised("line")).select("doc", "at", F.xxhash64("line").alias("line"), F.split("line", " ").alias("words"))
-    words = cut.where(F.size("words") >= min_words).select("doc", "at", "line", F.explode("words").alias("word")).withColumn("h", F.xxhash64("word"))
+    cut = lines.select("doc", "at", words_of("line").alias("words")).where(F.size("words") >= min_words)
+    words = cut.select("doc", "at", F.xxhash64("words").alias("line"), F.explode("words").alias("word")).withColumn("h", F.xxhash64("word"))
     # Each sum counts two bits of the words' hashes, 32 places apart.
     sums = [F.sum(F.shiftright("h", i).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"s{i}") for i in range(32)]
     counted = words.groupBy("doc", "at", "line").agg(F.count("*").alias("n"), *sums)
@@ -46,8 +46,14 @@ def _simhashes(lines: DataFrame, min_words: int) -> DataFrame:
     return counted.select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("mark"))
 
 
+def _as_letters(words: Column) -> Column:
+    """A string with one character for each word, so that ``levenshtein`` counts words that differ."""
+    code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(20_000)) + 0x4E00)
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose edit distance is at most ``1 - similarity`` of the longer line's length."""
+    """The pairs whose edit distance, in words, is at most ``1 - similarity`` of the longer line's length."""
     named = pairs.join(texts.select(F.col("line").alias("a"), F.col("value").alias("x")), "a").join(texts.select(F.col("line").alias("b"), F.col("value").alias("y")), "b")
     longer = F.greatest(F.length("x"), F.length("y"))
     edits = F.expr(f"""aggregate(sequence(0, greatest(length(x), length(y)) div {PIECE}), 0,
@@ -60,7 +66,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
 
     Lines are compared without case and punctuation.  Two are linked if they
     are equal then, or if their SimHashes differ in at most 2 of 64 bits and
-    their edit similarity is ``similarity`` or more.  Of each connected group
+    at least ``similarity`` of their words stay in
+    place when one is edited into the other.  Of each connected group
     the first line stays, by document id and line number.  Lines of fewer than
     ``min_words`` words never count as repeats, nor do those of rows without an id.
     """
@@ -77,7 +84,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().join(lines, "line").select("line", "first.*")
     wanted = stored(wanted, "lines-wanted")
     texts = _lines(docs, id, text).withColumnRenamed("line", "value").join(bounded_broadcast(wanted, BROADCAST_LINES), ["doc", "at"])
-    texts = stored(texts.select("line", normalised("value").alias("value")).dropDuplicates(["line"]), "line-texts")
+    texts = stored(texts.select("line", _as_letters(words_of("value")).alias("value")).dropDuplicates(["line"]), "line-texts")
     groups = components(_similar(pairs, texts, similarity))
 
     grouped = lines.join(groups, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null")
