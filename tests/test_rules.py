@@ -1,7 +1,6 @@
 """The business rules on hand-worked cases: the interval overlay, the ledger grid and the boundary values.
 
-Every row here is made up for the test.  The overlay cases chain: each
-request is laid over the result of the ones before it.
+Every row here is made up for the test.
 """
 
 from __future__ import annotations
@@ -18,84 +17,46 @@ from tallysheet.operators import billing, feeds as fd, ledger as lg, punches as
 from tallysheet.schemas import DEDUCTIONS, JOB_RULES, JOB_TIME, LEAVES, LEDGER, PUNCHES, TIMESHEET, WORKERS
 
 D = dt.date.fromisoformat
-LAST_DAY = D("2025-02-05")
-
-# Overlay: a request (job, from, to) and the rows afterwards as (job, start); each row ends the day
-# before the next one starts and the last ends on LAST_DAY.  None means the rows did not change.
-OVERLAY_STEPS = [
-    (("X", "2022-11-11", "2025-02-05"), [("X", "2022-11-11")]),
-    (("Y", "2022-11-11", "2025-02-05"), [("Y", "2022-11-11")]),
-    (("Y", "2022-11-11", "2023-02-05"), None),
-    (("X", "2022-11-11", "2023-02-05"), [("X", "2022-11-11"), ("Y", "2023-02-06")]),
-    (("X", "2022-12-11", "2023-02-05"), None),
-    (("Z", "2022-12-11", "2023-02-05"), [("X", "2022-11-11"), ("Z", "2022-12-11"), ("Y", "2023-02-06")]),
-    (("X", "2023-01-11", "2023-12-10"),
-     [("X", "2022-11-11"), ("Z", "2022-12-11"), ("X", "2023-01-11"), ("Y", "2023-12-11")]),
-    (("Y", "2022-11-30", "2023-04-05"),
-     [("X", "2022-11-11"), ("Y", "2022-11-30"), ("X", "2023-04-06"), ("Y", "2023-12-11")]),
-    (("Y", "2024-01-11", "2024-10-05"), None),
-    (("Z", "2024-01-11", "2024-10-05"),
-     [("X", "2022-11-11"), ("Y", "2022-11-30"), ("X", "2023-04-06"), ("Y", "2023-12-11"), ("Z", "2024-01-11"),
-      ("Y", "2024-10-06")]),
-    (("Z", "2024-01-01", "2024-10-05"),
-     [("X", "2022-11-11"), ("Y", "2022-11-30"), ("X", "2023-04-06"), ("Y", "2023-12-11"), ("Z", "2024-01-01"),
-      ("Y", "2024-10-06")]),
-    (("Z", "2023-03-06", "2023-12-10"),
-     [("X", "2022-11-11"), ("Y", "2022-11-30"), ("Z", "2023-03-06"), ("Y", "2023-12-11"), ("Z", "2024-01-01"),
-      ("Y", "2024-10-06")]),
-    (("Y", "2023-12-11", "2024-03-05"),
-     [("X", "2022-11-11"), ("Y", "2022-11-30"), ("Z", "2023-03-06"), ("Y", "2023-12-11"), ("Z", "2024-03-06"),
-      ("Y", "2024-10-06")]),
-    (("X", "2023-12-11", "2024-05-05"),
-     [("X", "2022-11-11"), ("Y", "2022-11-30"), ("Z", "2023-03-06"), ("X", "2023-12-11"), ("Z", "2024-05-06"),
-      ("Y", "2024-10-06")]),
-]
-
 
-def expected_rows(starts):
-    rows = []
-    for i, (job, start) in enumerate(starts):
-        end = D(starts[i + 1][1]) - dt.timedelta(days=1) if i + 1 < len(starts) else LAST_DAY
-        rows.append((job, D(start), end))
-    return rows
-
-
-def test_overlay_steps_chain(spark):
-    initial = spark.createDataFrame([("W1", "X", D("2022-11-11"), LAST_DAY)],
-                                    "user_id string, job_code string, from_date date, to_date date")
-    requests, want = [], [("X", D("2022-11-11"), LAST_DAY)]
-    for seq, ((job, lo, hi), starts) in enumerate(OVERLAY_STEPS, start=1):
-        requests.append((seq, "W1", job, D(lo), D(hi)))
-        if starts is not None:
-            want = expected_rows(starts)
-        accepted = spark.createDataFrame(
-            requests, "seq long, user_id string, job_code string, from_date date, to_date date"
-        )
-        got = sorted((r.job_code, r.from_date, r.to_date) for r in asg.overlay_assignments(accepted, initial).collect())
-        assert got == sorted(want), f"after request {seq}"
-
-
-def test_ledger_grid_places_hours_under_their_day(spark):
-    rows = [
-        (1, "WK-01", "2024-06-01", "X", "8.5"), (2, "WK-01", "2024-06-02", "X", "9.5"),
-        (3, "WK-01", "2024-06-03", "X", "8.5"), (4, "WK-01", "2024-06-04", "X", "9.5"),
-        (5, "WK-02", "2024-06-01", "X", "8.5"), (6, "WK-02", "2024-06-02", "X", "9.5"),
-        (7, "WK-02", "2024-06-03", "Y", "8.5"), (8, "WK-02", "2024-06-04", "Y", "9.5"),
-    ]
+# Overlay: a request over one assignment, job A for March, and what each leaves of the other.
+MARCH = ("A", "2024-03-01", "2024-03-31")
+OVERLAYS = {
+    "covers it": (("B", "2024-02-20", "2024-04-10"), [("B", "2024-02-20", "2024-04-10")]),
+    "has the same dates": (("B", "2024-03-01", "2024-03-31"), [("B", "2024-03-01", "2024-03-31")]),
+    "takes its start": (("B", "2024-02-20", "2024-03-10"), [("B", "2024-02-20", "2024-03-10"), ("A", "2024-03-11", "2024-03-31")]),
+    "takes its end": (("B", "2024-03-20", "2024-04-10"), [("A", "2024-03-01", "2024-03-19"), ("B", "2024-03-20", "2024-04-10")]),
+    "takes its last day": (("B", "2024-03-31", "2024-04-02"), [("A", "2024-03-01", "2024-03-30"), ("B", "2024-03-31", "2024-04-02")]),
+    "lies inside": (("B", "2024-03-08", "2024-03-09"),
+                    [("A", "2024-03-01", "2024-03-07"), ("B", "2024-03-08", "2024-03-09"), ("A", "2024-03-10", "2024-03-31")]),
+    "lies apart": (("B", "2024-04-01", "2024-04-02"), [MARCH, ("B", "2024-04-01", "2024-04-02")]),
+    "lies inside, for the same job": (("A", "2024-03-08", "2024-03-09"), [MARCH]),
+    "runs on, for the same job": (("A", "2024-03-20", "2024-04-10"), [("A", "2024-03-01", "2024-03-19"), ("A", "2024-03-20", "2024-04-10")]),
+}
+
+
+@pytest.mark.parametrize("case", OVERLAYS)
+def test_overlay_of_one_request(spark, case):
+    (job, start, end), want = OVERLAYS[case]
+    stored = spark.createDataFrame([("W1", MARCH[0], D(MARCH[1]), D(MARCH[2]))],
+                                   "user_id string, job_code string, from_date date, to_date date")
+    accepted = spark.createDataFrame([(1, "W1", job, D(start), D(end))],
+                                     "seq long, user_id string, job_code string, from_date date, to_date date")
+    got = [(r.job_code, str(r.from_date), str(r.to_date)) for r in asg.overlay_assignments(accepted, stored).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_ledger_grid_places_hours_under_their_day_and_period(spark):
+    rows = [("QN-7", "2024-02-26", "HULL", "4.0"), ("QN-7", "2024-03-25", "HULL", "7.5"),
+            ("QN-7", "2024-03-26", "HULL", "6.0"), ("QN-7", "2024-02-29", "DECK", "1.5")]
     ledger = spark.createDataFrame(
-        [(i, p, D(d), j, Decimal(h), "Timesheet", 1, 10, 3, False, False, None, None) for i, p, d, j, h in rows],
+        [(i, p, D(d), j, Decimal(h), "Timesheet", 1, 10, 3, False, False, None, None) for i, (p, d, j, h) in enumerate(rows)],
         LEDGER,
     )
-    grid = {(r.personnel_no, r.job_code): r for r in lg.ledger_grid(ledger).collect()}
-    days = ["d01", "d02", "d03", "d04"]
-    got = {k: [None if r[d] is None else float(r[d]) for d in days] for k, r in grid.items()}
-    assert got == {
-        ("WK-01", "X"): [8.5, 9.5, 8.5, 9.5],
-        ("WK-02", "X"): [8.5, 9.5, None, None],
-        ("WK-02", "Y"): [None, None, 8.5, 9.5],
-    }
-    assert {r.period_start for r in grid.values()} == {D("2024-05-26")}
-    assert all(r.d05 is None for r in grid.values())
+    days = [f"d{n:02d}" for n in range(1, 32)]
+    got = {(r.job_code, str(r.period_start)): {d: float(r[d]) for d in days if r[d] is not None}
+           for r in lg.ledger_grid(ledger).collect()}
+    assert got == {("HULL", "2024-02-26"): {"d26": 4.0, "d25": 7.5}, ("HULL", "2024-03-26"): {"d26": 6.0},
+                   ("DECK", "2024-02-26"): {"d29": 1.5}}
 
 
 def test_half_hour_rounding(spark):
@@ -234,15 +195,14 @@ def test_merge_is_idempotent_freezes_synced_rows_and_keeps_errors(spark):
 
 @pytest.mark.parametrize("round_size", [1, 3, 5])
 def test_overlay_in_rounds_matches_one_fold(spark, round_size):
-    initial = spark.createDataFrame([("W1", "X", D("2022-11-11"), LAST_DAY), ("W2", "Y", D("2023-01-01"), LAST_DAY)],
-                                    "user_id string, job_code string, from_date date, to_date date")
-    requests = [(seq, "W1", job, D(lo), D(hi)) for seq, ((job, lo, hi), _) in enumerate(OVERLAY_STEPS, start=1)]
-    requests.append((100, "W3", "Z", D("2024-01-01"), D("2024-01-31")))
-    accepted = spark.createDataFrame(requests, "seq long, user_id string, job_code string, from_date date, to_date date")
-    whole = sorted(tuple(r) for r in asg.overlay_assignments(accepted, initial).collect())
+    stored = [("W1", "A", D("2024-03-01"), D("2024-03-31")), ("W2", "B", D("2024-01-01"), D("2024-12-31"))]
+    requests = [(seq, "W1", job, D(lo), D(hi)) for seq, ((job, lo, hi), _) in enumerate(OVERLAYS.values(), start=1)]
+    requests.append((100, "W3", "C", D("2024-01-01"), D("2024-01-31")))
+    columns = "user_id string, job_code string, from_date date, to_date date"
+    initial, accepted = spark.createDataFrame(stored, columns), spark.createDataFrame(requests, "seq long, " + columns)
     rounds = sorted(tuple(r) for r in asg.overlay_assignments(accepted, initial, round_size=round_size).collect())
-    assert rounds == whole
-    assert sorted(r[1:] for r in whole if r[0] == "W1") == sorted(expected_rows(OVERLAY_STEPS[-1][1]))
+    assert rounds == sorted(brute_overlay(stored, requests))
+    assert rounds == sorted(tuple(r) for r in asg.overlay_assignments(accepted, initial).collect())
 
 
 def brute_overlay(rows, requests):
