@@ -24,11 +24,8 @@ def build_audit_events(requests: DataFrame) -> DataFrame:
     ``ts`` and, once finished, an outcome row at ``finished_at``.
     """
     ip = F.substring_index("client_ip", ":", -1)
-    detail = F.concat(
-        F.lit("Request Body : "), F.coalesce("body", F.lit("{}")),
-        F.lit(" ; Query string : "), F.coalesce("query", F.lit("{}")),
-        F.lit(" ; Request Params : "), F.coalesce("params", F.lit("{}")),
-    )
+    parts = [F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit("{}"))) for name in ("params", "query", "body")]
+    detail = F.concat_ws(" ", *parts)
     failed = F.col("error").isNotNull()
     arrival = F.struct(
         F.col("ts").alias("ts"), F.lit("Information").alias("type"), F.lit("Pending").alias("status"),
@@ -38,7 +35,7 @@ def build_audit_events(requests: DataFrame) -> DataFrame:
         F.col("finished_at").alias("ts"),
         F.when(failed, F.lit("Error")).otherwise(F.lit("Information")).alias("type"),
         F.when(failed, F.lit("Failed")).otherwise(F.lit("Success")).alias("status"),
-        F.when(failed, F.concat(F.lit("Error in the request : "), F.col("error"))).otherwise(detail).alias("text"),
+        F.when(failed, F.col("error")).otherwise(detail).alias("text"),
     )
     events = F.when(F.col("finished_at").isNull(), F.array(arrival)).otherwise(F.array(arrival, outcome))
     return requests.select(

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallysheet.functions.exprs import blank, clean_unit_name, job_code_outbound, round_hours
+from tallysheet.functions.exprs import blank, clean_unit_name, job_code_inbound, round_hours
 from tallysheet.operators.common import number_rows, unit_names
 from tallysheet.policy import DEFAULT_POLICY, Policy
 
@@ -200,22 +200,23 @@ def register_jobs(jobs: DataFrame, rules: DataFrame, new: DataFrame, as_of,
                   policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Register new jobs; returns ``(next_jobs, next_rules, outcomes)``.
 
-    Codes are conformed to the ERP spelling and names cleaned (letters,
-    digits, spaces and ``-_.()[]``, at most 100 characters).  A code that
-    exists already, or repeats within the feed, is rejected.  Accepted jobs
+    Codes take the attendance system's spelling, without leading zeros in part
+    four, and names are cleaned (letters, digits, spaces and ``-_.()[]``, at
+    most 30 characters).  A code that exists already in either spelling, or
+    repeats within the feed, is rejected.  Accepted jobs
     get ids after the highest in code order, start on their given date or
     ``as_of``, end ten years after ``as_of``, and get the default rules.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     conformed = new.select(
         "seq",
-        job_code_outbound(F.trim("job_code")).alias("job_code"),
-        clean_unit_name(F.col("name"), 100).alias("name"),
+        job_code_inbound(F.trim("job_code")).alias("job_code"),
+        clean_unit_name(F.col("name"), 30).alias("name"),
         F.coalesce(F.col("from_date"), F.lit(as_of)).alias("from_date"),
         F.add_months(F.lit(as_of), 120).alias("to_date"),
     )
     first = conformed.groupBy("job_code").agg(F.min("seq").alias("_first_seq"))
-    known = jobs.select("job_code", F.lit(True).alias("_exists"))
+    known = jobs.select(job_code_inbound("job_code").alias("job_code"), F.lit(True).alias("_exists")).distinct()
     checked = conformed.join(first, "job_code").join(known, "job_code", "left").withColumn(
         "message",
         F.coalesce(
@@ -244,20 +245,26 @@ def register_jobs(jobs: DataFrame, rules: DataFrame, new: DataFrame, as_of,
 def import_jobs(jobs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bulk insert jobs with given ids; returns ``(next_jobs, outcomes)``.
 
-    Codes over 15 characters fail, as do ids or codes already present; names
+    Codes over 15 characters fail, as do ids or codes that are present already
+    or that an earlier row of the feed has; names
     are cleaned (letters, digits, spaces and ``-_.()[]``).
     """
     cleaned = rows.select("seq", "job_id", F.trim("job_code").alias("job_code"),
                           clean_unit_name(F.col("name"), 100).alias("name"), "from_date", "to_date")
     by_id = jobs.select("job_id", F.lit(True).alias("_id_taken"))
     by_code = jobs.select("job_code", F.lit(True).alias("_code_taken"))
-    checked = cleaned.join(by_id, "job_id", "left").join(by_code, "job_code", "left").withColumn(
+    first_id = cleaned.groupBy("job_id").agg(F.min("seq").alias("_id_first"))
+    first_code = cleaned.groupBy("job_code").agg(F.min("seq").alias("_code_first"))
+    known = cleaned.join(by_id, "job_id", "left").join(by_code, "job_code", "left")
+    checked = known.join(first_id, "job_id", "left").join(first_code, "job_code", "left").withColumn(
         "message",
         F.coalesce(
             F.when(blank("job_code"), F.lit("job_code is empty")),
             F.when(F.length("job_code") > 15, F.lit("job_code longer than 15 characters")),
             F.when(F.col("_id_taken"), F.lit("job_id exists")),
             F.when(F.col("_code_taken"), F.lit("job_code exists")),
+            F.when(F.col("seq") > F.col("_id_first"), F.lit("job_id repeated in the feed")),
+            F.when(F.col("seq") > F.col("_code_first"), F.lit("job_code repeated in the feed")),
         ),
     )
     added = checked.where(F.col("message").isNull()).select(*jobs.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallysheet.functions.exprs import blank, clean_worker_name
+from tallysheet.functions.exprs import blank, clean_unit_name
 from tallysheet.operators.common import ROUND_SIZE, change_rounds, number_rows
 
 # Name given to an uploaded designation whose name is blank.
@@ -118,8 +118,8 @@ def sync_org_units(org_units: DataFrame, used: DataFrame, changes: DataFrame) ->
 
 
 def clean_designation(name) -> Column:
-    """Designation names: letters and spaces, squeezed and trimmed; a blank one gets the default name."""
-    cleaned = clean_worker_name(name, 100)
+    """Designation names, cleaned as unit names and cut to 45 characters; a blank one gets the default name."""
+    cleaned = clean_unit_name(name, 45)
     return F.when(blank(cleaned), F.lit(DEFAULT_DESIGNATION)).otherwise(cleaned)
 
 
@@ -132,7 +132,7 @@ def resolve_designations(designations: DataFrame, uploaded: DataFrame) -> DataFr
     """
     names = uploaded.withColumn("designation", clean_designation(F.col("name")))
     key = F.lower("designation")
-    existing = designations.groupBy(F.lower("name").alias("_key")).agg(F.min("id").alias("_id"))
+    existing = designations.groupBy(F.lower(clean_designation(F.col("name"))).alias("_key")).agg(F.min("id").alias("_id"))
     top = designations.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     fresh = (
         names.select(key.alias("_key")).distinct()

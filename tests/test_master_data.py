@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallysheet.operators import audit as au
 from tallysheet.operators import feeds as fd
 from tallysheet.operators import masterdata as md
+from tallysheet.operators import periods as pp
 from tallysheet.operators import workforce as wf
 from tallysheet.schemas import JOB_RULES, JOB_TIME, JOBS, LEAVES, WORKERS
 
@@ -69,6 +70,31 @@ def test_import_jobs_rejects_long_codes_and_taken_ids(spark):
     assert next_jobs.count() == 3
 
 
+def test_import_jobs_rejects_repeats_within_the_feed(spark):
+    day = D(2024, 1, 1)
+    rows = spark.createDataFrame([(1, 20, "NEW-1", "One", day, day), (2, 20, "NEW-2", "Same id", day, day), (3, 21, "NEW-1", "Same code", day, day)],
+                                 "seq long, job_id long, job_code string, name string, from_date date, to_date date")
+    next_jobs, outcomes = md.import_jobs(jobs(spark), rows)
+    assert {r.seq: r.status for r in outcomes.collect()} == {1: "ok", 2: "failed", 3: "failed"}
+    assert next_jobs.where(F.col("job_id") >= 20).count() == 1
+
+
+def test_period_changes_apply_one_after_another(spark):
+    t, a, b = dt.datetime(2024, 5, 1), D(2024, 3, 26), D(2024, 4, 25)
+    kind = "id long, department_id int, user_category_id int, trigger_at timestamp_ntz, from_date date, to_date date, active boolean"
+    stored = spark.createDataFrame([(1, 10, 2, t, a, b, True), (2, 10, 3, t, a, b, True), (3, 11, 3, t, a, b, True)], kind)
+    changes = spark.createDataFrame([
+        (1, "patch", 1, None, None, None, None, D(2024, 4, 20), None), (2, "patch", 1, 12, None, None, None, None, None),
+        (3, "patch", 1, None, None, None, None, D(2024, 6, 1), None), (4, "delete", 2, *[None] * 6), (5, "patch", 2, 9, *[None] * 5),
+        (6, "insert", 2, 9, 9, t, a, b, False), (7, "insert", 3, 9, 9, t, a, b, False), (8, "drop", 4, *[None] * 6),
+    ], "seq long, op string, " + kind)
+    rows, outcomes = pp.maintain_periods(stored, changes)
+    assert {tuple(r) for r in rows.collect()} == {
+        (1, 12, 2, t, a, D(2024, 4, 20), True), (2, 9, 9, t, a, b, False), (3, 11, 3, t, a, b, True)}
+    assert {r.seq: r.message for r in outcomes.collect()} == {
+        1: None, 2: None, 3: "trigger not after end", 4: None, 5: "id not found", 6: None, 7: "id exists", 8: "unknown operation"}
+
+
 def test_amend_jobs_clips_assignments_to_an_earlier_end(spark):
     assignments = spark.createDataFrame([
         ("WK1", "ERP-24-05-0167", D(2024, 1, 1), D(2024, 6, 30)),
