@@ -102,18 +102,33 @@ def _batch(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
 
+def _once(doc: int, start: np.ndarray, length: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Equal runs of a text as one row with all their starts: texts that repeat themselves have many."""
+    order = np.argsort(content, kind="stable")
+    content = content[order]
+    first = np.flatnonzero(np.r_[True, content[1:] != content[:-1]])
+    rows = order[first]
+    return np.full(len(rows), doc, np.int64), start[order], np.diff(np.r_[first, len(order)]), length[rows], anchor[rows], content[first]
+
+
+def _run_rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    doc, start, count, length, anchor, content = map(np.concatenate, zip(*found, strict=True))
+    starts = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(count)], pa.int32()), pa.array(start))
+    return _batch("doc starts length anchor content", doc, starts, length, anchor, content)
+
+
 def _all_runs(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, ids = [], []
+        found, size = [], 0
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
             for x in runs(p.symbols(text or b""), p):
-                found.append(x)
-                ids.append(np.full(len(x[0]), doc, np.int64))
-            if len(found) and (sum(map(len, ids[-64:])) > CHUNK):
-                yield _batch("doc start length anchor content", np.concatenate(ids), *map(np.concatenate, zip(*found, strict=True)))
-                found, ids = [], []
+                found.append(_once(doc, *x))
+                size += len(x[0])
+                if size > CHUNK:
+                    yield _run_rows(found)
+                    found, size = [], 0
         if found:
-            yield _batch("doc start length anchor content", np.concatenate(ids), *map(np.concatenate, zip(*found, strict=True)))
+            yield _run_rows(found)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa.RecordBatch]:
@@ -183,14 +198,16 @@ def _grouped(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.Re
 
 def spans(docs: DataFrame, p: Passages) -> DataFrame:
     """``docs`` (columns doc, text) with ``spans``: starts and lengths of the runs of repeated windows, or null."""
-    rows = docs.where(F.col("doc").isNotNull()).mapInArrow(lambda b: _all_runs(b, p), "doc long, start long, length long, anchor long, content long")
+    rows = docs.where(F.col("doc").isNotNull()).mapInArrow(lambda b: _all_runs(b, p), "doc long, starts array<long>, length long, anchor long, content long")
     same = Window.partitionBy("anchor", "content")
-    first = same.orderBy("doc", "start")
-    ranked = rows.withColumns({"nth": F.row_number().over(first), "again": F.first("doc").over(first) < F.col("doc") if p.earlier else F.count("*").over(same) > 1})
+    first = same.orderBy("doc", "starts")
+    ranked = rows.withColumns({"nth": F.row_number().over(first), "again": F.first("doc").over(first) < F.col("doc") if p.earlier else F.sum(F.size("starts")).over(same) > 1})
     live = stored(
         ranked.withColumn("contents", F.sum((F.col("nth") == 1).cast("long")).over(Window.partitionBy("anchor")))
         .where("again or nth = 1 and contents > 1")
-        .select("doc", "start", "length", "anchor", "again", (F.expr("nth = 1 and contents > 1")).alias("open"), F.ceil(F.col("contents") / GROUP).alias("groups")),
+        .select("doc", "length", "anchor", "again", "nth", "contents", F.posexplode("starts").alias("place", "start"))
+        .select("doc", "start", "length", "anchor", "again", F.expr("nth = 1 and contents > 1 and place = 0").alias("open"), F.ceil(F.col("contents") / GROUP).alias("groups"))
+        .where("again or open"),
         "repeats",
     )
     opened = live.where("open").groupBy("doc").agg(F.collect_list(F.struct("start", "length", "anchor", "groups")).alias("runs"))
