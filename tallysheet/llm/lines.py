@@ -15,6 +15,10 @@ from tallysheet.operators.common import bounded_broadcast
 # SimHashes at most 2 bits apart share at least 2 of their 4 blocks of 16 bits.
 MAX_BITS = 2
 PAIRS = [(0xFFFF << 16 * a) | (0xFFFF << 16 * b) for a, b in combinations(range(4), 2)]
+# What parts words: all but letters and digits, with ASCII named first, which is quicker to look up.
+NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F[^\x00-\x7F\p{L}\p{N}]]+"
+# Words that a byte can count without reaching the sign of a long.
+LANE = 127
 # Lines are compared in pieces of so many words, which bounds the work on very long ones.
 PIECE = 2_000
 # Lines, as hashes with their first places, that are sent to every executor to fetch their texts.
@@ -25,24 +29,30 @@ def _signed(mask: int) -> Column:
     return F.lit(mask - (mask >> 63 << 64))
 
 
-def words_of(line: str) -> Column:
+def words_of(line: str | Column) -> Column:
     """Runs of letters and digits in lower case."""
-    return F.array_remove(F.split(F.lower(F.col(line)), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(line), NOT_WORD), "")
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     return docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
 
 
-def _simhashes(lines: DataFrame, min_words: int) -> DataFrame:
+def _simhashes(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
     """``doc, at, line`` (its hash) and ``mark`` (its SimHash over words) of lines with enough words."""
-    cut = lines.select("doc", "at", words_of("line").alias("words")).where(F.size("words") >= min_words)
-    words = cut.select("doc", "at", F.xxhash64("words").alias("line"), F.explode("words").alias("word")).withColumn("h", F.xxhash64("word"))
-    # Each sum counts two bits of the words' hashes, 32 places apart.
-    sums = [F.sum(F.shiftright("h", i).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"s{i}") for i in range(32)]
-    counted = words.groupBy("doc", "at", "line").agg(F.count("*").alias("n"), *sums)
-    bits = [F.when(2 * F.col(f"s{i}").bitwiseAND(F.lit((1 << 32) - 1)) > F.col("n"), _signed(1 << i)).otherwise(F.lit(0)) for i in range(32)]
-    bits += [F.when(2 * F.shiftright(f"s{i}", 32) > F.col("n"), _signed(1 << i + 32)).otherwise(F.lit(0)) for i in range(32)]
+    hashes = F.transform(F.split(text, "\n"), lambda line: F.transform(words_of(line), lambda word: F.xxhash64(word)))
+    # The filter is on what ``posexplode`` returns: on a plain column it would move down and split each line twice.
+    words = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.posexplode(hashes).alias("at", "words")).where(F.size("words") >= min_words)
+    pieces = F.transform(F.sequence(F.lit(0), F.expr(f"(size(words) - 1) div {LANE}")), lambda i: F.slice("words", i * LANE + 1, F.lit(LANE)))
+    cut = words.select("doc", "at", F.xxhash64("words").alias("line"), F.size("words").alias("n"), F.when(F.size("words") <= LANE, F.array("words")).otherwise(pieces).alias("pieces"))
+
+    zero = F.lit(0).cast("long")
+    # Each sum counts eight bits of the words' hashes, in bytes of their own.
+    count = lambda i: lambda piece: F.aggregate(piece, zero, lambda n, h: n + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(0x0101010101010101)))
+    counted = cut.select("doc", "at", "line", "n", *(F.transform("pieces", count(i)).alias(f"s{i}") for i in range(8)))
+    byte = lambda at: lambda n, s: n + F.shiftrightunsigned(s, at).bitwiseAND(F.lit(0xFF))
+    ones = [F.aggregate(f"s{i % 8}", zero, byte(i - i % 8)) for i in range(64)]
+    bits = [F.when(2 * n > F.col("n"), _signed(1 << i)).otherwise(F.lit(0)) for i, n in enumerate(ones)]
     return counted.select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("mark"))
 
 
@@ -52,13 +62,42 @@ def _as_letters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose edit distance, in words, is at most ``1 - similarity`` of the longer line's length."""
-    named = pairs.join(texts.select(F.col("line").alias("a"), F.col("value").alias("x")), "a").join(texts.select(F.col("line").alias("b"), F.col("value").alias("y")), "b")
-    longer = F.greatest(F.length("x"), F.length("y"))
-    edits = F.expr(f"""aggregate(sequence(0, greatest(length(x), length(y)) div {PIECE}), 0,
-        (sum, i) -> sum + levenshtein(substring(x, i * {PIECE} + 1, {PIECE}), substring(y, i * {PIECE} + 1, {PIECE})))""")
-    return named.where(edits <= longer * F.lit(1 - similarity)).select("a", "b")
+def _similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the edit distance, in words, is at most ``1 - similarity`` of the longer line's length."""
+    edits = F.expr(f"""aggregate(sequence(0, greatest(length({x}), length({y})) div {PIECE}), 0,
+        (sum, i) -> sum + levenshtein(substring({x}, i * {PIECE} + 1, {PIECE}), substring({y}, i * {PIECE} + 1, {PIECE})))""")
+    return edits <= F.greatest(F.length(x), F.length(y)) * F.lit(1 - similarity)
+
+
+def _links(lines: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that connect whatever similar lines of one ``key`` connect, without comparing all pairs.
+
+    Each round compares some lines of a key, twice as many as the round before,
+    with all others there, and is done with them.  Lines found similar take over
+    the smallest ``tree`` among them.  Lines of one tree are connected already and not compared
+    again, and a key is done when it has one tree.  So a family of nearly equal
+    lines costs a few comparisons a line, and no similar pair is missed.
+    """
+    near = F.bit_count(F.col("mark").bitwiseXOR(F.col("head.mark"))) <= MAX_BITS
+    left, heads, found = lines.withColumn("tree", F.col("line")), 1, []
+    while True:
+        several = left.groupBy("key").agg(F.min("tree").alias("least"), F.max("tree").alias("most")).where("least < most").select("key")
+        left = stored(left.join(several, "key", "left_semi"), "lines-left")
+        if left.isEmpty():
+            break
+        head = left.groupBy("key", F.expr(f"pmod(line, {heads})").alias("part")).agg(F.min(F.struct("line", "mark", "value", "tree")).alias("head")).drop("part")
+        other = (F.col("tree") != F.col("head.tree")) & near
+        links = stored(
+            left.join(head, "key").where(other).select("key", "line", "value", "head.tree", F.col("head.line").alias("a"), F.col("head.value").alias("other"))
+            .where(_similar("value", "other", similarity)).select("key", "line", "tree", "a"),
+            "line-links",
+        )
+        found.append(links.select("a", F.col("line").alias("b")))
+        joined = links.groupBy("key", "line").agg(F.min("tree").alias("joined"))
+        left = left.join(head.select("key", "head.line"), ["key", "line"], "left_anti").join(joined, ["key", "line"], "left")
+        left = left.withColumn("tree", F.least("tree", "joined")).drop("joined")
+        heads *= 2
+    return reduce(DataFrame.union, found, lines.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0))
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -71,21 +110,20 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
     the first line stays, by document id and line number.  Lines of fewer than
     ``min_words`` words never count as repeats, nor do those of rows without an id.
     """
-    places = stored(_simhashes(_lines(docs, id, text), min_words), "lines")
+    places = stored(_simhashes(docs, id, text, min_words), "lines")
     lines = stored(
         places.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("mark").alias("mark")),
         "lines-once",
     )
-    keyed = lines.select("line", "mark", F.explode(F.array(*(F.col("mark").bitwiseAND(_signed(m)) for m in PAIRS))).alias("key"))
-    other = keyed.select(F.col("line").alias("b"), F.col("mark").alias("other"), "key")
-    near = F.bit_count(F.col("mark").bitwiseXOR(F.col("other"))) <= MAX_BITS
-    pairs = stored(keyed.join(other, "key").where((F.col("line") < F.col("b")) & near).select(F.col("line").alias("a"), "b").distinct(), "line-pairs")
+    keyed = lines.select("line", "mark", F.posexplode(F.array(*(F.col("mark").bitwiseAND(_signed(m)) for m in PAIRS))).alias("pair", "key"))
+    keyed = keyed.select("line", "mark", F.struct("pair", "key").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    keyed = stored(keyed.join(shared, "key", "left_semi"), "lines-keyed")
 
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().join(lines, "line").select("line", "first.*")
-    wanted = stored(wanted, "lines-wanted")
+    wanted = stored(lines.join(keyed.select("line").distinct(), "line").select("line", "first.*"), "lines-wanted")
     texts = _lines(docs, id, text).withColumnRenamed("line", "value").join(bounded_broadcast(wanted, BROADCAST_LINES), ["doc", "at"])
-    texts = stored(texts.select("line", _as_letters(words_of("value")).alias("value")).dropDuplicates(["line"]), "line-texts")
-    groups = components(_similar(pairs, texts, similarity))
+    texts = texts.select("line", _as_letters(words_of("value")).alias("value")).dropDuplicates(["line"])
+    groups = components(_links(keyed.join(texts, "line"), similarity))
 
     grouped = lines.join(groups, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null")
     grouped = grouped.select("line", "first", F.coalesce("component", "line").alias("group"))
