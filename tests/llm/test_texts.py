@@ -175,3 +175,41 @@ def test_repeated_lines(spark):
     assert left.columns == docs.columns
     assert {r[0]: r[1] for r in left.collect()} == {1: rows[0][1], 2: "short line\nof its own it is this one", 4: None, 5: "", 6: apart, None: rows[6][1]}
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def word_edits(x: list[str], y: list[str]) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        before, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+    return row[-1]
+
+
+def test_families_of_near_lines(spark):
+    """Large families, whose members are often linked through others only, against a comparison of all pairs."""
+    rng = random.Random(5)
+    texts = []
+    for family in range(3):
+        base = [f"w{family}x{i}" for i in range((40, 90, 200)[family])]
+        for _ in range(40):
+            words = list(base)
+            for _ in range(rng.randint(0, 4)):
+                words[rng.randrange(len(words))] = f"new{rng.randrange(50)}"
+            texts.append(words)
+    rng.shuffle(texts)
+
+    def mark(words):
+        hashes = [xxhash.xxh64_intdigest(w, seed=42) for w in words]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(words))
+
+    marks, group = [mark(t) for t in texts], list(range(len(texts)))
+    for i, x in enumerate(texts):
+        for j in range(i):
+            if (marks[i] ^ marks[j]).bit_count() <= 2 and group[i] != group[j] and word_edits(x, texts[j]) <= 0.2 * max(len(x), len(texts[j])):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    want = {i for i, g in enumerate(group) if g != i}
+    assert 20 < len(want) < len(texts) - 3
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r[0] for r in repeated_lines(docs).collect()} == want
