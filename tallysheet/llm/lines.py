@@ -17,8 +17,6 @@ MAX_BITS = 2
 PAIRS = [(0xFFFF << 16 * a) | (0xFFFF << 16 * b) for a, b in combinations(range(4), 2)]
 # What parts words: all but letters and digits, with ASCII named first, which is quicker to look up.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F[^\x00-\x7F\p{L}\p{N}]]+"
-# Words that a byte can count without reaching the sign of a long.
-LANE = 127
 # Lines are compared in pieces of so many words, which bounds the work on very long ones.
 PIECE = 2_000
 # Lines, as hashes with their first places, that are sent to every executor to fetch their texts.
@@ -39,21 +37,22 @@ def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 
 def _simhashes(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
-    """``doc, at, line`` (its hash) and ``mark`` (its SimHash over words) of lines with enough words."""
-    hashes = F.transform(F.split(text, "\n"), lambda line: F.transform(words_of(line), lambda word: F.xxhash64(word)))
-    # The filter is on what ``posexplode`` returns: on a plain column it would move down and split each line twice.
-    words = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.posexplode(hashes).alias("at", "words")).where(F.size("words") >= min_words)
-    pieces = F.transform(F.sequence(F.lit(0), F.expr(f"(size(words) - 1) div {LANE}")), lambda i: F.slice("words", i * LANE + 1, F.lit(LANE)))
-    cut = words.select("doc", "at", F.xxhash64("words").alias("line"), F.size("words").alias("n"), F.when(F.size("words") <= LANE, F.array("words")).otherwise(pieces).alias("pieces"))
-
-    zero = F.lit(0).cast("long")
-    # Each sum counts eight bits of the words' hashes, in bytes of their own.
-    count = lambda i: lambda piece: F.aggregate(piece, zero, lambda n, h: n + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(0x0101010101010101)))
-    counted = cut.select("doc", "at", "line", "n", *(F.transform("pieces", count(i)).alias(f"s{i}") for i in range(8)))
-    byte = lambda at: lambda n, s: n + F.shiftrightunsigned(s, at).bitwiseAND(F.lit(0xFF))
-    ones = [F.aggregate(f"s{i % 8}", zero, byte(i - i % 8)) for i in range(64)]
-    bits = [F.when(2 * n > F.col("n"), _signed(1 << i)).otherwise(F.lit(0)) for i, n in enumerate(ones)]
-    return counted.select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("mark"))
+    """``doc, at, line`` (its hash) and ``mark`` (its SimHash over words) of lines with enough words.
+
+    Words become rows, which are summed up before they are shuffled: that runs
+    as compiled code, unlike functions over arrays of words.  Rows are counted apart even if they share an id.
+    """
+    numbered = docs.where(F.col(id).isNotNull()).select(F.monotonically_increasing_id().alias("row"), F.col(id).alias("doc"), F.col(text).alias("text"))
+    lines = numbered.select("row", "doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    words = lines.select("row", "doc", "at", F.posexplode(words_of("line")).alias("place", "word"))
+    hashed = words.select("row", "doc", "at", "place", F.xxhash64("word").alias("h"))
+
+    # Each sum counts two bits of the words' hashes, in halves of its own.
+    ones = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(0x0000000100000001))).alias(f"s{i}") for i in range(32)]
+    counted = hashed.groupBy("row", "doc", "at").agg(F.bit_xor(F.xxhash64("h", "place")).alias("line"), F.count("*").alias("n"), *ones)
+    half = lambda i: F.shiftrightunsigned(f"s{i - 32}", 32) if i >= 32 else F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF))
+    bits = [F.when(2 * half(i) > F.col("n"), _signed(1 << i)).otherwise(F.lit(0)) for i in range(64)]
+    return counted.where(F.col("n") >= min_words).select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("mark"))
 
 
 def _as_letters(words: Column) -> Column:
