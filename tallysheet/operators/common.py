@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.policy import DEFAULT_POLICY
+from tallysheet.session import shared_dir
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_POLICY.broadcast_row_limit) -> DataFrame:
@@ -18,6 +19,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_POLICY.broadcast_ro
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared folder, which is named first if the session has none."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def unit_names(org_units: DataFrame, kind: str, id_col: str, name_col: str) -> DataFrame:
     """``(id_col, name_col)`` of one kind of organisation unit, one row per id.
 
@@ -46,11 +53,10 @@ def number_rows(df: DataFrame, order: list[str], col: str = "row_no", n_ranges:
     from pyspark.sql import Window
 
     n = n_ranges or int(_spark(df).conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = checkpointed(
         df.repartitionByRange(n, *order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

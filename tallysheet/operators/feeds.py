@@ -45,10 +45,10 @@ FEED_POLICY_CAPPED = FeedPolicy(break_from=9.0, break_inclusive=True, cap=15.0)
 
 
 def entry_hours(text) -> Column:
-    """An ``H:MM`` entry as hours: ``H``, plus a half when ``MM >= 15``."""
+    """An ``H:MM`` entry as hours: ``H``, plus a half when ``MM >= 15``; null if ``H`` is no number."""
     parts = F.split(F.col(text) if isinstance(text, str) else text, ":")
-    h = parts.getItem(0).cast("int")
-    mm = parts.getItem(1).cast("int")
+    h = F.get(parts, F.lit(0)).try_cast("int")
+    mm = F.get(parts, F.lit(1)).try_cast("int")
     return (h + F.when(mm >= 15, F.lit(0.5)).otherwise(F.lit(0.0))).cast("decimal(10,1)")
 
 
@@ -94,12 +94,13 @@ def flatten_feed(docs: DataFrame, column: str = "doc") -> DataFrame:
 
     Each document is ``{"timesheet": [{"user_id", "date", "job_code",
     "hours"}, ...]}``; ``inline`` turns the array into rows inside the task.
+    An entry whose date is not ``yyyy-MM-dd`` keeps its row, with a null date.
     A document that does not parse yields no rows and is counted in
     ``n_bad`` by :func:`bad_documents`.
     """
     parsed = docs.select(F.from_json(F.col(column), FEED_DOC).alias("_d"))
     return parsed.select(F.inline_outer("_d.timesheet")).where(F.col("user_id").isNotNull()).select(
-        "user_id", F.to_date("date", "yyyy-MM-dd").alias("work_date"), "job_code", "hours"
+        "user_id", F.expr("try_to_date(date, 'yyyy-MM-dd')").alias("work_date"), "job_code", "hours"
     )
 
 

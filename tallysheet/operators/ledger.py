@@ -18,7 +18,7 @@ from tallysheet.functions.exprs import (
     pay_period_end,
     pay_period_start,
 )
-from tallysheet.operators.common import bounded_broadcast, number_rows, rank_by_id, unit_names
+from tallysheet.operators.common import bounded_broadcast, checkpointed, number_rows, rank_by_id, unit_names
 from tallysheet.policy import DEFAULT_POLICY, Policy
 
 LEDGER_KEY = ["personnel_no", "work_date"]
@@ -51,6 +51,9 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
     them pass straight through and only the window's rows take part in the
     join, so the merge shuffles the window rather than the whole history.
 
+    Further ledger columns follow ``change`` as they are; an inserted row has
+    null there, but for ``created_at``, which is the time of the merge.
+
     ``id_base`` is the highest id in use when ``ledger`` is only a part of the
     stored ledger (an incremental merge); by default it is ``ledger``'s own.
     """
@@ -64,7 +67,8 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
         F.col("user_category_id").alias("_user_category_id"),
         F.lit(True).alias("_billed"),
     )
-    led = ledger.select(*[c for c in MERGED_COLUMNS if c != "change"]).withColumn("_in_ledger", F.lit(True))
+    further = [c for c in ledger.columns if c not in MERGED_COLUMNS]
+    led = ledger.select(*[c for c in MERGED_COLUMNS if c != "change"], *further).withColumn("_in_ledger", F.lit(True))
     outside = None
     if start is not None and end is not None:
         from tallysheet.operators.timesheet import _date
@@ -74,7 +78,7 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
         led = led.where(in_window)
     # Both the kept and the inserted rows come from this one join; checkpointing it
     # (to the shared checkpoint folder) computes the billable side once.
-    joined = led.join(bill, LEDGER_KEY, "full_outer").checkpoint(eager=True)
+    joined = checkpointed(led.join(bill, LEDGER_KEY, "full_outer"))
 
     existing = joined.where(F.col("_in_ledger"))
     take = (~F.col("synced")) & F.col("_billed").isNotNull()
@@ -85,6 +89,7 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
         F.when(take, F.col("_hours")).otherwise(F.col("hours")).alias("hours"),
         "category", "branch_id", "department_id", "user_category_id", "synced", "error", "error_text",
         F.when(take & differs, F.lit("updated")).otherwise(F.lit("unchanged")).alias("change"),
+        *further,
     )
 
     new_rows = joined.where(F.col("_in_ledger").isNull())
@@ -101,9 +106,10 @@ def merge_ledger(ledger: DataFrame, billable: DataFrame, start=None, end=None,
         F.lit(False).alias("error"),
         F.lit(None).cast("string").alias("error_text"),
         F.lit("inserted").alias("change"),
+        *((F.localtimestamp() if c == "created_at" else F.lit(None)).cast(ledger.schema[c].dataType).alias(c) for c in further),
     )
     merged = kept.unionByName(inserted)
-    return merged if outside is None else outside.select(*MERGED_COLUMNS).unionByName(merged)
+    return merged if outside is None else outside.select(*MERGED_COLUMNS, *further).unionByName(merged)
 
 
 def ack_summary(acks: DataFrame) -> DataFrame:

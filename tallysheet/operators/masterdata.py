@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.functions.exprs import blank, clean_unit_name, job_code_inbound, round_hours
-from tallysheet.operators.common import number_rows, unit_names
+from tallysheet.operators.common import bounded_broadcast, number_rows, unit_names
 from tallysheet.policy import DEFAULT_POLICY, Policy
 
 # Project types whose jobs may not bill travel.
@@ -290,7 +290,7 @@ def amend_jobs(jobs: DataFrame, assignments: DataFrame, changes: DataFrame) -> t
           for c in jobs.columns]
     )
     ends = next_jobs.select("job_code", F.col("to_date").alias("_job_to"))
-    clipped = assignments.join(F.broadcast(ends), "job_code", "left").select(
+    clipped = assignments.join(bounded_broadcast(ends), "job_code", "left").select(
         *[F.when(F.col("_job_to").isNotNull(), F.least(F.col("to_date"), F.col("_job_to"))).otherwise(F.col("to_date"))
           .alias("to_date") if c == "to_date" else F.col(c) for c in assignments.columns]
     ).where(F.col("from_date") <= F.col("to_date"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallysheet.functions.exprs import blank, clean_unit_name
-from tallysheet.operators.common import ROUND_SIZE, change_rounds, number_rows
+from tallysheet.functions.exprs import blank, clean_unit_name, clean_worker_name, strip_first_hyphen
+from tallysheet.operators.common import ROUND_SIZE, bounded_broadcast, change_rounds, number_rows
 
 # Name given to an uploaded designation whose name is blank.
 DEFAULT_DESIGNATION = "Default Designation"
@@ -25,19 +25,27 @@ REQUIRED = ["user_id", "name", "branch_code", "department_code", "designation_co
 
 
 def _code_ids(codes: DataFrame, kind: str, code_col: str, id_col: str) -> DataFrame:
-    return F.broadcast(
+    return bounded_broadcast(
         codes.where(F.col("kind") == kind).groupBy(F.col("code").alias(code_col)).agg(F.min("id").alias(id_col))
     )
 
 
+def _conformed(feed: DataFrame) -> DataFrame:
+    """A worker feed with source ids and clean names, null where nothing is left of a name."""
+    name = clean_worker_name("name")
+    return feed.withColumns({"user_id": strip_first_hyphen("user_id"), "name": F.when(name != "", name)})
+
+
 def onboard_workers(workers: DataFrame, new: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add new workers, translating unit codes to ids; returns ``(added_workers, outcomes)``.
 
     ``codes`` maps ``(kind, code)`` to unit ids.  A row fails on the first of:
     a required field blank, unknown branch, unknown department, unknown
     designation, a category other than 2 or 3, an id that exists already
-    (or repeats in the feed).  Accepted workers are enabled.
+    (or repeats in the feed).  Accepted workers are enabled.  Ids lose their
+    first hyphen, as personnel numbers have one, and names are cleaned.
     """
+    new = _conformed(new)
     first_seq = new.groupBy("user_id").agg(F.min("seq").alias("_first"))
     known = workers.select("user_id", F.lit(True).alias("_exists"))
     joined = (
@@ -76,8 +84,10 @@ def amend_workers(workers: DataFrame, changes: DataFrame, fields: list[str]) ->
 
     Each field takes its last non-null value by ``seq``.  ``status`` ``"0"``
     in the last change deactivates a worker; any other value, or none,
-    activates.  Workers without changes keep ``enabled`` as stored.
+    activates.  Workers without changes keep ``enabled`` as stored.  Ids and
+    names of the feed are conformed as for new workers; a name without letters changes nothing.
     """
+    changes = _conformed(changes)
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_new_{c}") for c in fields]
     last = changes.groupBy("user_id").agg(*aggs, F.max_by("status", "seq").alias("_status"), F.lit(True).alias("_changed"))
     joined = workers.join(last, "user_id", "left")
@@ -161,7 +171,7 @@ def link_positions(links: DataFrame, designations: DataFrame, requests: DataFram
     ids = designations.select(F.col("id").alias("designation_id"), F.lit(True).alias("_known")).distinct()
     first = requests.groupBy("position").agg(F.min("seq").alias("_first"))
     checked = (
-        requests.join(linked, "position", "left").join(F.broadcast(ids), "designation_id", "left").join(first, "position")
+        requests.join(linked, "position", "left").join(bounded_broadcast(ids), "designation_id", "left").join(first, "position")
         .withColumn("message", F.coalesce(
             F.when(F.col("_linked") | (F.col("seq") != F.col("_first")), F.lit("position already linked")),
             F.when(F.col("_known").isNull(), F.lit("unknown designation id")),

@@ -104,7 +104,10 @@ def upload_assignments(requests: DataFrame, workers: DataFrame, jobs: DataFrame,
     return write_version(result, f"{folder}/assignments/through={last_seq}")
 
 
-def assignment_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded requests validated, checked and applied; history and assignments are written."""
+def assignment_upload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The uploaded requests validated, checked and applied; history and assignments are written.
+
+    With the ``folder`` of an earlier run, only requests after its last applied one are taken.
+    """
     t = Tables(spark, data_dir)
-    return upload_assignments(t.assignment_requests, t.workers, t.jobs, run_dir(spark, "assignment_upload"))
+    return upload_assignments(t.assignment_requests, t.workers, t.jobs, folder or run_dir(spark, "assignment_upload"))

@@ -22,13 +22,16 @@ def merged_ledger(t: Tables) -> DataFrame:
 
 def merge_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after merging the quarter's billable hours (not written)."""
-    return merged_ledger(Tables(spark, data_dir))
+    return merged_ledger(Tables(spark, data_dir)).select(*lg.MERGED_COLUMNS)
 
 
-def ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the quarter's billable hours and write the result as a new ledger version."""
-    out = run_dir(spark, "ledger_run")
-    return write_version(merged_ledger(Tables(spark, data_dir)), f"{out}/ledger")
+def ledger_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the quarter's billable hours and write the result as a new ledger version.
+
+    A stopped run is resumed by naming its ``folder``; by default each run has a new one.
+    """
+    out = folder or run_dir(spark, "ledger_run")
+    return write_version(merged_ledger(Tables(spark, data_dir)), f"{out}/ledger").select(*lg.MERGED_COLUMNS)
 
 
 def export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +53,15 @@ def apply_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("id", "personnel_no", "work_date", "job_code", "hours", "synced", "error", "error_text")
 
 
-def ledger_sync_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_sync_cycle(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge, export and acknowledge in one cycle; each step's table is written before the next.
 
-    Every step writes into the cycle's folder and skips a step whose output is
-    already complete, so a rerun after a stop neither merges twice nor sends a
-    batch twice.
+    Every step writes into the cycle's ``folder`` (a new one by default) and
+    skips a step whose output is already complete, so a rerun after a stop
+    that names the same folder neither merges twice nor sends a batch twice.
     """
     t = Tables(spark, data_dir)
-    out = run_dir(spark, "ledger_sync_cycle")
+    out = folder or run_dir(spark, "ledger_sync_cycle")
     merged = write_version(merged_ledger(t), f"{out}/merged").drop("change")
     batches = write_version(lg.export_batches(merged), f"{out}/batches")
     write_payloads(lg.batch_payloads(batches), f"{out}/payloads")
