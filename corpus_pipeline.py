@@ -16,10 +16,13 @@ from tallysheet.llm.mixing import mix
 from tallysheet.llm.simhash import keep_one
 from tallysheet.llm.texts import stored
 
+# Languages that the mix is made for.
+LANGUAGES = ["de", "en", "es", "fr"]
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents written in a language; those without a letter go."""
-    return keep_identified(docs, train(docs))
+    """Keeps documents written in one of ``LANGUAGES``, whatever their label says; those without a letter go."""
+    return keep_identified(docs, train(docs), languages=LANGUAGES)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

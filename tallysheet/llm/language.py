@@ -122,13 +122,20 @@ def identify(docs: DataFrame, model: LanguageModel, id: str = "doc_id", text: st
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", languages: list[str] | None = None) -> DataFrame:
-    """The rows of ``docs`` written in one of ``languages`` (default: any language learned), with all their columns."""
+    """The rows of ``docs`` written in one of ``languages`` (default: any language learned), with all their columns.
+
+    If no language was learned, nothing can be told apart, and every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = _predict(batch.column(at).to_pylist(), shared.value)
-            yield batch.filter(pa.array([x != UNKNOWN and (languages is None or x in languages) for x in names], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            if shared.value.languages:
+                stay = [x != UNKNOWN and (languages is None or x in languages) for x in _predict(texts, shared.value)[0]]
+            else:
+                stay = [any(map(str.isalpha, x or "")) for x in texts]
+            yield batch.filter(pa.array(stay, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallysheet.llm import chat
 from tallysheet.llm.language import identify, keep_identified, train
 from tallysheet.llm.licences import NOTICES, scan_licences
@@ -36,6 +37,15 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in identify(docs, nothing).collect()} == {"und"}
 
 
+def test_language_stage_of_unlabelled_and_of_unwanted_texts(spark):
+    texts = ["the house and the garden", "das haus und der garten", "12 ½ %", None]
+    plain = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, plain, "").collect()} == {0, 1}
+    rows = [(i, ("the house and the garden", "huset och en trädgård är här")[i % 2], ("en", "sv")[i % 2]) for i in range(40)] + [(40, "och huset är här", "en")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, labelled, "").collect()} == set(range(0, 40, 2))
+
+
 def filled(sizes: dict, weights: dict, total: float) -> dict:
     """Targets by sharing the excess again and again."""
     done, open_ = {}, dict(sizes)
