@@ -8,6 +8,7 @@ All but the last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallysheet.llm.decontaminate import remove_contamination
 from tallysheet.llm.language import keep_identified, train
@@ -42,8 +43,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the places that they take in the mix; those that it doesn't take go."""
-    places = mix(docs).where("taken > 0").select("doc_id", "taken", "target", "places")
-    return docs.join(places, "doc_id")
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    places = mix(docs, row="_row").where("taken > 0").select("_row", "taken", "target", "places")
+    return docs.join(places, "_row").drop("_row")
 
 
 STAGES = [

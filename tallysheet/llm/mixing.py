@@ -77,7 +77,7 @@ def schedule(sources: DataFrame, block: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = (5, 2, 1),
-        share: float = 1.5, most: float = 2.0, block: int = 1024, seed: int = 42) -> DataFrame:
+        share: float = 1.5, most: float = 2.0, block: int = 1024, seed: int = 42, row: str | None = None) -> DataFrame:
     """``(id, size, source_size, target, taken, places)``, one row per document.
 
     Sizes are words.  Each source's documents are shuffled by a hash of their
@@ -87,10 +87,12 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     a document, repeats included, at most ``most`` times its size.  ``places``
     lists them as slot, first word and number of words.  Reruns give the same
     mix.  Null texts have no words and are never taken.  A null source is a
-    source; documents without an id are shuffled by their text.
+    source; documents without an id are shuffled by their text.  ``row`` names a
+    column to return as well, by which rows that share an id or have none can be told apart.
     """
     mark = F.xxhash64(F.lit(seed), id, text)
-    sized = stored(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), mark.alias("mark")), "mix-sizes")
+    key = [] if row is None else [F.col(row).alias("row")]
+    sized = stored(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), mark.alias("mark"), *key), "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(source_targets(sizes, list(weights), share, most), "mix-sources")
 
@@ -105,7 +107,7 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     placed = stored(
         placed.withColumns({"within": F.coalesce(F.sum("size").over(inside), F.lit(0)), "copy": F.row_number().over(Window.partitionBy("nth", "piece").orderBy("mark", "id", "size"))})
         .join(pieces, ["nth", "piece"]).withColumn("start", F.col("offset") + F.col("within"))
-        .select("id", "copy", "piece", "nth", "size", "source_size", "target", "start"),
+        .select("id", "copy", "piece", "nth", "size", "source_size", "target", "start", *(["row"] if key else [])),
         "mix-places",
     )
 
@@ -128,5 +130,6 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
         .agg(F.sum(F.expr("high - low")).alias("taken"), F.array_sort(F.collect_list(F.struct("slot", F.expr("low - start").alias("first"), F.expr("high - low").alias("words")))).alias("places"))
     )
     return placed.join(taken, ["nth", "piece", "copy"], "left").select(
-        F.col("id").alias(id), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "places"
+        F.col("id").alias(id), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "places",
+        *([F.col("row").alias(row)] if key else []),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -88,6 +89,15 @@ def test_mix_of_no_rows(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
 
 
+def test_mix_stage_returns_each_row_once(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (1, "d e", "x"), (None, "f g h", "x"), (None, "i j", "y"), (2, "k l", "y"), (3, None, "y")]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert mixed.columns == ["doc_id", "text", "source", "taken", "target", "places"]
+    got = mixed.collect()
+    assert Counter(r[:3] for r in got) == Counter(r for r in rows if r[1])
+    assert all(r["taken"] == sum(p["words"] for p in r["places"]) <= 2 * len(r["text"].split()) for r in got)
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 16))
