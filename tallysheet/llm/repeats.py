@@ -12,7 +12,8 @@ are the unit of work: about one row for every ``(window - part) / 2`` symbols.
    can't lie in a repeated window, so the run is dropped.  Equal runs are
    settled as a whole, and only the first of them goes on.
 2. Where an anchor has different runs, as at both ends of a copied passage,
-   their windows are compared one by one at full length.
+   their windows are compared one by one at full length.  What is found in a
+   run holds at every place where its document has the same run.
 
 A very common anchor with many different runs is dealt out by window
 identifier, so no task has to hold more than a bounded share of it.
@@ -147,39 +148,40 @@ def _windows(batches: Iterator[pa.RecordBatch], p: Passages) -> Iterator[pa.Reco
                 group = ids % _U(groups)
                 for g in np.unique(group) if groups > 1 else (0,):
                     at = np.flatnonzero(group == g)
-                    rows.append((anchor, int(g), doc, (at + start).astype(np.int64).tobytes() if groups > 1 else start.tobytes(), ids[at].tobytes()))
+                    rows.append((anchor, int(g), doc, int(start), (at + start).astype(np.int64).tobytes() if groups > 1 else start.tobytes(), ids[at].tobytes()))
             if len(rows) > 20_000:
-                yield _batch("anchor part doc at ids", *_columns(rows))
+                yield _batch("anchor part doc run at ids", *_columns(rows))
                 rows = []
-        yield _batch("anchor part doc at ids", *_columns(rows))
+        yield _batch("anchor part doc run at ids", *_columns(rows))
 
 
 def _columns(rows: list[tuple]) -> list[pa.Array]:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-    return [pa.array(x, k) for x, k in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds, strict=True)]
+    kinds = (*[pa.int64()] * 4, pa.binary(), pa.binary())
+    return [pa.array(x, k) for x, k in zip(zip(*rows, strict=True) if rows else [[]] * 6, kinds, strict=True)]
 
 
 def _compare(rows: list[tuple], earlier: bool) -> pa.RecordBatch:
-    """Spans of consecutive repeated windows among whole groups."""
-    ids = [np.frombuffer(r[2], _U) for r in rows]
+    """Spans of consecutive repeated windows of each run, among whole groups."""
+    ids = [np.frombuffer(r[3], _U) for r in rows]
     sizes = [len(x) for x in ids]
     docs = np.repeat(np.array([r[0] for r in rows], np.int64), sizes)
-    at = [np.frombuffer(r[1], np.int64) for r in rows]
+    run = np.repeat(np.array([r[1] for r in rows], np.int64), sizes)
+    at = [np.frombuffer(r[2], np.int64) for r in rows]
     at = np.concatenate([x if len(x) == n else x[0] + np.arange(n) for x, n in zip(at, sizes, strict=True)] or [np.zeros(0, np.int64)])
     ids = np.concatenate(ids or [np.zeros(0, _U)])
     order = np.lexsort((docs, ids)) if earlier else np.argsort(ids)
-    ids, docs, at = ids[order], docs[order], at[order]
+    ids, docs, run, at = ids[order], docs[order], run[order], at[order]
     new = np.r_[True, ids[1:] != ids[:-1]][: len(ids)]
     if earlier:
         hit = docs > docs[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(ids) else new
     else:
         hit = ~(new & np.r_[new[1:], True][: len(ids)])
-    docs, at = docs[hit], at[hit]
+    docs, run, at = docs[hit], run[hit], at[hit]
     order = np.lexsort((at, docs))
-    docs, at = docs[order], at[order]
-    starts = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (at[1:] > at[:-1] + 1)][: len(at)])
+    docs, run, at = docs[order], run[order], at[order]
+    starts = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (run[1:] != run[:-1]) | (at[1:] > at[:-1] + 1)][: len(at)])
     ends = np.r_[starts[1:], len(at)][: len(starts)] - 1
-    return _batch("doc start length", docs[starts], at[starts], at[ends] - at[starts] + 1)
+    return _batch("doc run start length", docs[starts], run[starts], at[starts], at[ends] - at[starts] + 1)
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.RecordBatch]:
@@ -192,7 +194,7 @@ def _grouped(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.Re
                 rows, size = [], 0
             key = anchor, part
             rows.append(row)
-            size += len(row[2]) // 8
+            size += len(row[3]) // 8
     yield _compare(rows, earlier)
 
 
@@ -201,23 +203,31 @@ def spans(docs: DataFrame, p: Passages) -> DataFrame:
     rows = docs.where(F.col("doc").isNotNull()).mapInArrow(lambda b: _all_runs(b, p), "doc long, starts array<long>, length long, anchor long, content long")
     same = Window.partitionBy("anchor", "content")
     first = same.orderBy("doc", "starts")
-    ranked = rows.withColumns({"nth": F.row_number().over(first), "again": F.first("doc").over(first) < F.col("doc") if p.earlier else F.sum(F.size("starts")).over(same) > 1})
+    ranked = rows.withColumns({
+        "nth": F.row_number().over(first),
+        "run": F.first(F.col("starts")[0]).over(first),
+        "again": F.first("doc").over(first) < F.col("doc") if p.earlier else F.sum(F.size("starts")).over(same) > 1,
+    })
+    # ``run`` is where the opened run starts; runs that are neither open nor found again are its copies in the same document.
     live = stored(
         ranked.withColumn("contents", F.sum((F.col("nth") == 1).cast("long")).over(Window.partitionBy("anchor")))
-        .where("again or nth = 1 and contents > 1")
-        .select("doc", "length", "anchor", "again", "nth", "contents", F.posexplode("starts").alias("place", "start"))
-        .select("doc", "start", "length", "anchor", "again", F.expr("nth = 1 and contents > 1 and place = 0").alias("open"), F.ceil(F.col("contents") / GROUP).alias("groups"))
-        .where("again or open"),
+        .where("again or contents > 1")
+        .select("doc", "run", "length", "anchor", "again", "nth", "contents", F.posexplode("starts").alias("place", "start"))
+        .select("doc", "run", "start", "length", "anchor", "again", F.expr("nth = 1 and contents > 1 and place = 0").alias("open"), F.ceil(F.col("contents") / GROUP).alias("groups")),
         "repeats",
     )
     opened = live.where("open").groupBy("doc").agg(F.collect_list(F.struct("start", "length", "anchor", "groups")).alias("runs"))
     compared = (
         docs.join(opened, "doc", "left").select("doc", "text", "runs")
-        .mapInArrow(lambda b: _windows(b, p), "anchor long, part long, doc long, at binary, ids binary")
+        .mapInArrow(lambda b: _windows(b, p), "anchor long, part long, doc long, run long, at binary, ids binary")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-        .mapInArrow(lambda b: _grouped(b, p.earlier), "doc long, start long, length long")
+        .mapInArrow(lambda b: _grouped(b, p.earlier), "doc long, run long, start long, length long")
     )
-    found = live.where("again").select("doc", "start", "length").union(compared)
+    if p.earlier:
+        copies = live.where("not again and not open").groupBy("doc", "run").agg(F.collect_list(F.col("start") - F.col("run")).alias("copies"))
+        moved = F.explode(F.concat(F.array(F.lit(0).cast("long")), F.coalesce("copies", F.array().cast("array<long>"))))
+        compared = compared.join(copies, ["doc", "run"], "left").select("doc", "start", "length", moved.alias("by")).withColumn("start", F.col("start") + F.col("by"))
+    found = live.where("again").select("doc", "start", "length").union(compared.select("doc", "start", "length"))
     return docs.join(found.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans")), "doc", "left").select("doc", "text", "spans")
 
 

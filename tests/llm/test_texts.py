@@ -54,6 +54,16 @@ def test_repeated_words(spark, monkeypatch, block):
     assert sum(x[1] for x in want.values()) > 100
 
 
+@pytest.mark.parametrize("block", [1 << 16, 64])
+def test_passage_repeated_with_its_surroundings(spark, monkeypatch, block):
+    monkeypatch.setattr(repeats, "BLOCK", block)
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    quoting = f"{say('before', 40)} {say('quoted', 60)} {say('after', 40)}"
+    texts = [f"{say('x', 30)} {say('quoted', 60)} {say('y', 30)}", f"{quoting} {say('between', 35)} {quoting} {quoting}"]
+    got = {r["doc_id"]: (r["n_removed"], r["kept"]) for r in remove_repeated_words(frame(spark, texts)).collect()}
+    assert got == {0: (0, texts[0]), 1: (180, " ".join(w for w in texts[1].split() if not w.startswith("quoted")))}
+
+
 @pytest.mark.parametrize(("block", "group"), [(1 << 16, 1 << 14), (64, 2)])
 def test_repeated_bytes(spark, monkeypatch, block, group):
     monkeypatch.setattr(repeats, "BLOCK", block)
