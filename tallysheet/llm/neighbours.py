@@ -15,6 +15,8 @@ from tallysheet.llm.texts import stored
 # Queries and vectors that one group compares at most, on average.
 QUERY_BLOCK = 20_000
 VECTOR_BLOCK = 1_000_000
+# The same for queries that are compared with all vectors: smaller, as such queries are few.
+WHOLE_BLOCK = 10_000
 
 
 class Buckets:
@@ -73,6 +75,12 @@ def _entries(batches: Iterator[pa.RecordBatch], shared, probes: int) -> Iterator
             ], ["bin", "bucket", "id", "vector"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in _matrix(batch.column(1))])], ["id", "vector"])
+
+
 def _nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """The ``k`` nearest to each query among the vectors of each group; a group's queries come before its vectors."""
     key, ids, asked = None, [], []
@@ -116,6 +124,8 @@ def nearest(vectors: DataFrame, asked: Column, id: str = "vec_id", vector: str =
     ``width`` root-mean-square norms wide.  A query visits the ``probes`` cells
     of each table likeliest to hold near vectors; the candidates of all tables
     are merged and ranked by exact Euclidean distance, ties by smaller id.
+    Queries whose cells hold fewer than ``k`` others, such as outliers, are
+    compared with all vectors.
 
     Equal vectors are hashed once: of each, the ``k + 1`` smallest ids stay,
     which are all that any list can hold.  Rows whose id or vector is null, and
@@ -143,11 +153,17 @@ def nearest(vectors: DataFrame, asked: Column, id: str = "vec_id", vector: str =
     held = once.mapInArrow(lambda b: _entries(b, shared, 0), entry)
     held = held.select("bin", "bucket", every(blocks).alias("block"), spread(parts).alias("part"), F.lit(1).cast("long").alias("kind"), "id", "vector")
     key = ["bin", "bucket", "block", "part"]
-    found = (
-        asks.union(held).repartition(*key).sortWithinPartitions(*key, "kind")
-        .mapInArrow(lambda b: _nearest(b, k + 1), "ask long, id long, score double")
-        .dropDuplicates(["ask", "id"])
-    )
+    compared = lambda rows: rows.repartition(*key).sortWithinPartitions(*key, "kind").mapInArrow(lambda b: _nearest(b, k + 1), "ask long, id long, score double")
+    found = stored(compared(asks.union(held)).dropDuplicates(["ask", "id"]), "near-vectors")
+
+    enough = found.groupBy("ask").count().where(F.col("count") > k)
+    lone = stored(members.where("id = ask").join(enough, "ask", "left_anti").select("id", "v"), "lone-vectors")
+    if alone := lone.count():
+        blocks, parts = -(-alone // QUERY_BLOCK), -(-shape["n"] // WHOLE_BLOCK)
+        none = [F.lit(0).cast("long").alias(x) for x in ("bin", "bucket")]
+        asks = lone.mapInArrow(_packed, "id long, vector binary").select(*none, spread(blocks).alias("block"), every(parts).alias("part"), F.lit(0).cast("long").alias("kind"), "id", "vector")
+        held = once.mapInArrow(_packed, "id long, vector binary").select(*none, every(blocks).alias("block"), spread(parts).alias("part"), F.lit(1).cast("long").alias("kind"), "id", "vector")
+        found = found.join(lone.select(F.col("id").alias("ask")), "ask", "left_anti").union(compared(asks.union(held)))
     best = found.withColumn("nth", F.row_number().over(Window.partitionBy("ask").orderBy("score", "id"))).where(F.col("nth") <= k + 1).drop("nth")
     ranked = (
         members.select(F.col("id").alias("query_id"), "ask").join(best, "ask").where("id != query_id")

@@ -119,6 +119,17 @@ def test_nearest_vectors_against_brute_force(spark):
     assert [r["vec_id"] for r in got[150]] == list(range(100, 110))
 
 
+def test_nearest_of_outliers_are_exact(spark, monkeypatch):
+    monkeypatch.setattr("tallysheet.llm.neighbours.WHOLE_BLOCK", 70)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 8))
+    x[:3] *= 40
+    found = nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), F.col("vec_id") < 3).collect()
+    for q in range(3):
+        far = ((x - x[q]) ** 2).sum(1)
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == np.argsort(far)[1:11].tolist()
+
+
 def test_nearest_of_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 2.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.5)]
