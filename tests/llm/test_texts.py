@@ -171,6 +171,19 @@ def test_contaminated_passages_are_cut_and_mostly_copied_documents_removed(spark
     assert remove_contamination(docs, bench.limit(0)).count() == 4
 
 
+def test_items_in_parts_are_judged_together(spark, monkeypatch):
+    monkeypatch.setattr("tallysheet.llm.decontaminate.AUTOMATON_WORDS", 12)
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = say("s", 4)
+    items = [(1, f"{say('a', 8)} {shared}"), (2, f"{shared} {say('b', 8)}"), (3, say("c", 12))]
+    overlapping = f"{say('a', 8)} {shared} {say('b', 8)}"
+    rows = [(1, f"{overlapping} {say('rest', 30)}"), (1, f"{say('c', 12)} {say('a', 8)} {shared} {say('rest', 16)}"), (None, say("rest", 5)), (None, say("c", 12)), (2, None)]
+    docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(map(str, (tuple(r) for r in remove_contamination(docs, bench).collect()))) == sorted(map(str, [(1, f" {say('rest', 30)}"), rows[2], rows[4]]))
+    found = [(r["doc_id"], r["n_words"], [tuple(x) for x in r["spans"]], sorted(r["items"])) for r in contamination(docs, bench).collect()]
+    assert sorted(map(str, found)) == sorted(map(str, [(1, 50, [(0, 20)], ["1", "2"]), (1, 40, [(0, 24)], ["1", "3"]), (None, 5, [], []), (None, 12, [(0, 12)], ["3"]), (2, 0, [], [])]))
+
+
 def test_repeated_lines(spark):
     long = " ".join(f"word{i}" for i in range(300))
     near = long.replace("word150", "other")
