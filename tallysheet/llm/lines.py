@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,47 +11,29 @@ from tallysheet.llm.graph import components
 from tallysheet.llm.texts import stored
 from tallysheet.operators.common import bounded_broadcast
 
-# SimHashes at most 2 bits apart share at least 2 of their 4 blocks of 16 bits.
-MAX_BITS = 2
-PAIRS = [(0xFFFF << 16 * a) | (0xFFFF << 16 * b) for a, b in combinations(range(4), 2)]
+# Lines are compared if they agree in both MinHashes of a band, taken over pairs of neighbouring words.
+# Of lines with a fifth of their words changed, 24 bands find 99.5 %.
+BANDS = 24
 # What parts words: all but letters and digits, with ASCII named first, which is quicker to look up.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F[^\x00-\x7F\p{L}\p{N}]]+"
-# Lines are compared in pieces of so many words, which bounds the work on very long ones.
-PIECE = 2_000
 # Lines, as hashes with their first places, that are sent to every executor to fetch their texts.
 BROADCAST_LINES = 500_000
 
 
-def _signed(mask: int) -> Column:
-    return F.lit(mask - (mask >> 63 << 64))
-
-
 def words_of(line: str | Column) -> Column:
     """Runs of letters and digits in lower case."""
     return F.array_remove(F.split(F.lower(line), NOT_WORD), "")
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
-    return docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-
+    return docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "value"))
 
-def _simhashes(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
-    """``doc, at, line`` (its hash) and ``mark`` (its SimHash over words) of lines with enough words.
-
-    Words become rows, which are summed up before they are shuffled: that runs
-    as compiled code, unlike functions over arrays of words.  Rows are counted apart even if they share an id.
-    """
-    numbered = docs.where(F.col(id).isNotNull()).select(F.monotonically_increasing_id().alias("row"), F.col(id).alias("doc"), F.col(text).alias("text"))
-    lines = numbered.select("row", "doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    words = lines.select("row", "doc", "at", F.posexplode(words_of("line")).alias("place", "word"))
-    hashed = words.select("row", "doc", "at", "place", F.xxhash64("word").alias("h"))
 
-    # Each sum counts two bits of the words' hashes, in halves of its own.
-    ones = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(0x0000000100000001))).alias(f"s{i}") for i in range(32)]
-    counted = hashed.groupBy("row", "doc", "at").agg(F.bit_xor(F.xxhash64("h", "place")).alias("line"), F.count("*").alias("n"), *ones)
-    half = lambda i: F.shiftrightunsigned(f"s{i - 32}", 32) if i >= 32 else F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF))
-    bits = [F.when(2 * half(i) > F.col("n"), _signed(1 << i)).otherwise(F.lit(0)) for i in range(64)]
-    return counted.where(F.col("n") >= min_words).select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("mark"))
+def _places(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``doc, at, line`` (a hash of its words, or of its signs if it has none) and ``words`` (their number) of all lines that aren't blank."""
+    lines = _lines(docs, id, text).where(F.col("value").rlike(r"\S")).select("doc", "at", "value", words_of("value").alias("own"))
+    signs = F.xxhash64(F.regexp_replace("value", r"\s+", " "))
+    return lines.select("doc", "at", F.when(F.size("own") > 0, F.xxhash64("own")).otherwise(signs).alias("line"), F.size("own").alias("words"))
 
 
 def _as_letters(words: Column) -> Column:
@@ -61,14 +42,19 @@ def _as_letters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def _similar(x: str, y: str, similarity: float) -> Column:
-    """Whether the edit distance, in words, is at most ``1 - similarity`` of the longer line's length."""
-    edits = F.expr(f"""aggregate(sequence(0, greatest(length({x}), length({y})) div {PIECE}), 0,
-        (sum, i) -> sum + levenshtein(substring({x}, i * {PIECE} + 1, {PIECE}), substring({y}, i * {PIECE} + 1, {PIECE})))""")
-    return edits <= F.greatest(F.length(x), F.length(y)) * F.lit(1 - similarity)
+def _keyed(texts: DataFrame) -> DataFrame:
+    """``key, line, words``: each line under a key for each band."""
+    letters = F.split("value", "")
+    pairs = texts.select("line", "words", F.inline(F.arrays_zip(letters.alias("a"), F.slice(letters, 2, F.greatest("words", F.lit(1))).alias("b"))))
+    hashed = pairs.select("line", "words", F.xxhash64("a", "b").alias("h"))
+    # The hash nearest to a fixed number, by XOR, is as good as the least one of another hash function.
+    seeds = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(2 * BANDS)]
+    least = hashed.groupBy("line", "words").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(seeds)))
+    keys = F.array(*(F.xxhash64(F.lit(i), f"m{i}", f"m{i + BANDS}") for i in range(BANDS)))
+    return least.select(F.explode(keys).alias("key"), "line", "words")
 
 
-def _links(lines: DataFrame, similarity: float) -> DataFrame:
+def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` that connect whatever similar lines of one ``key`` connect, without comparing all pairs.
 
     Each round compares some lines of a key, twice as many as the round before,
@@ -77,21 +63,24 @@ def _links(lines: DataFrame, similarity: float) -> DataFrame:
     again, and a key is done when it has one tree.  So a family of nearly equal
     lines costs a few comparisons a line, and no similar pair is missed.
     """
-    near = F.bit_count(F.col("mark").bitwiseXOR(F.col("head.mark"))) <= MAX_BITS
+    edits = lambda x, y: F.floor(F.greatest(x, y) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
     left, heads, found = lines.withColumn("tree", F.col("line")), 1, []
     while True:
         several = left.groupBy("key").agg(F.min("tree").alias("least"), F.max("tree").alias("most")).where("least < most").select("key")
         left = stored(left.join(several, "key", "left_semi"), "lines-left")
         if left.isEmpty():
             break
-        head = left.groupBy("key", F.expr(f"pmod(line, {heads})").alias("part")).agg(F.min(F.struct("line", "mark", "value", "tree")).alias("head")).drop("part")
-        other = (F.col("tree") != F.col("head.tree")) & near
-        links = stored(
-            left.join(head, "key").where(other).select("key", "line", "value", "head.tree", F.col("head.line").alias("a"), F.col("head.value").alias("other"))
-            .where(_similar("value", "other", similarity)).select("key", "line", "tree", "a"),
-            "line-links",
+        head = left.groupBy("key", F.expr(f"pmod(line, {heads})").alias("part")).agg(F.min(F.struct("line", "words", "tree")).alias("head")).drop("part")
+        # Lengths that differ by more than the edits allowed need no comparison.
+        other = (F.col("tree") != F.col("head.tree")) & (F.abs(F.col("words") - F.col("head.words")) <= edits("words", "head.words"))
+        asked = stored(left.join(head, "key").where(other).select("key", "line", "head.tree", F.col("head.line").alias("a")), "line-pairs")
+        pairs = (
+            asked.select("line", "a").distinct().join(texts, "line")
+            .join(texts.select(F.col("line").alias("a"), F.col("value").alias("other"), F.col("words").alias("others")), "a")
+            .withColumn("most", edits("words", "others")).where("levenshtein(value, other, most) >= 0").select("line", "a")
         )
-        found.append(links.select("a", F.col("line").alias("b")))
+        links = stored(asked.join(pairs, ["line", "a"]), "line-links")
+        found.append(links.select("a", F.col("line").alias("b")).distinct())
         joined = links.groupBy("key", "line").agg(F.min("tree").alias("joined"))
         left = left.join(head.select("key", "head.line"), ["key", "line"], "left_anti").join(joined, ["key", "line"], "left")
         left = left.withColumn("tree", F.least("tree", "joined")).drop("joined")
@@ -103,26 +92,21 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
     """``(id, repeats)``: the numbers, from 0, of the lines that an earlier line nearly repeats.
 
     Lines are compared without case and punctuation.  Two are linked if they
-    are equal then, or if their SimHashes differ in at most 2 of 64 bits and
-    at least ``similarity`` of their words stay in
-    place when one is edited into the other.  Of each connected group
+    are equal then, or if at least ``similarity`` of their words stay in
+    place when one is edited into the other; such pairs are looked for by
+    MinHash, which misses few (see ``BANDS``).  Of each connected group
     the first line stays, by document id and line number.  Lines of fewer than
     ``min_words`` words never count as repeats, nor do those of rows without an id.
     """
-    places = stored(_simhashes(docs, id, text, min_words), "lines")
+    places = stored(_places(docs, id, text).where(F.col("words") >= min_words), "lines")
     lines = stored(
-        places.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("mark").alias("mark")),
+        places.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("words").alias("words")),
         "lines-once",
     )
-    keyed = lines.select("line", "mark", F.posexplode(F.array(*(F.col("mark").bitwiseAND(_signed(m)) for m in PAIRS))).alias("pair", "key"))
-    keyed = keyed.select("line", "mark", F.struct("pair", "key").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
-    keyed = stored(keyed.join(shared, "key", "left_semi"), "lines-keyed")
-
-    wanted = stored(lines.join(keyed.select("line").distinct(), "line").select("line", "first.*"), "lines-wanted")
-    texts = _lines(docs, id, text).withColumnRenamed("line", "value").join(bounded_broadcast(wanted, BROADCAST_LINES), ["doc", "at"])
-    texts = texts.select("line", _as_letters(words_of("value")).alias("value")).dropDuplicates(["line"])
-    groups = components(_links(keyed.join(texts, "line"), similarity))
+    wanted = lines.where(F.col("words") >= min_words).select("line", "words", "first.*")
+    texts = _lines(docs, id, text).join(bounded_broadcast(wanted, BROADCAST_LINES), ["doc", "at"])
+    texts = stored(texts.select("line", "words", _as_letters(words_of("value")).alias("value")).dropDuplicates(["line"]), "line-texts")
+    groups = components(_links(stored(_keyed(texts), "lines-keyed"), texts, similarity))
 
     grouped = lines.join(groups, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null")
     grouped = grouped.select("line", "first", F.coalesce("component", "line").alias("group"))

@@ -187,7 +187,7 @@ def test_items_in_parts_are_judged_together(spark, monkeypatch):
 def test_repeated_lines(spark):
     long = " ".join(f"word{i}" for i in range(300))
     near = long.replace("word150", "other")
-    apart = " ".join(f"word{i}" for i in reversed(range(300)))  # the same words, so the same SimHash
+    apart = " ".join(f"word{i}" for i in reversed(range(300)))
     rows = [
         (1, f"One two three four five.\nshort line\n{long}"), (2, f"ONE two - three four, five\nshort line\n{near}\nof its own it is this one"),
         (3, "one two three four five"), (4, None), (5, ""), (6, apart), (None, "one two three four five"),
@@ -222,17 +222,28 @@ def test_families_of_near_lines(spark):
             texts.append(words)
     rng.shuffle(texts)
 
-    def mark(words):
-        hashes = [xxhash.xxh64_intdigest(w, seed=42) for w in words]
-        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(words))
-
-    marks, group = [mark(t) for t in texts], list(range(len(texts)))
+    group = list(range(len(texts)))
     for i, x in enumerate(texts):
         for j in range(i):
-            if (marks[i] ^ marks[j]).bit_count() <= 2 and group[i] != group[j] and word_edits(x, texts[j]) <= 0.2 * max(len(x), len(texts[j])):
+            if group[i] != group[j] and word_edits(x, texts[j]) <= 0.2 * max(len(x), len(texts[j])):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     want = {i for i, g in enumerate(group) if g != i}
-    assert 20 < len(want) < len(texts) - 3
+    assert len(want) == len(texts) - 3
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r[0] for r in repeated_lines(docs).collect()} == want
+
+
+def test_lines_with_a_fifth_of_their_words_changed(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(150):
+        words = [f"w{rng.randrange(10**6)}" for _ in range((10, 25, 50)[i % 3])]
+        near = list(words)
+        for at in rng.sample(range(len(words)), (1, len(words) // 5)[i % 2]):
+            near[at] = "changed"
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(near))]
+    long = [f"long{i}" for i in range(5000)]
+    rows += [(500, " ".join(long)), (1500, " ".join(long[:50] + [f"new{i}" for i in range(400)] + long[50:]))]
+    found = {r[0] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= {i for i, _ in rows if i >= 1000} and len(found) >= 0.97 * 151 and 1500 in found
