@@ -16,13 +16,17 @@ from tallysheet.operators.common import bounded_broadcast
 BANDS = 24
 # What parts words: all but letters and digits, with ASCII named first, which is quicker to look up.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F[^\x00-\x7F\p{L}\p{N}]]+"
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # Lines, as hashes with their first places, that are sent to every executor to fetch their texts.
 BROADCAST_LINES = 500_000
 
 
 def words_of(line: str | Column) -> Column:
-    """Runs of letters and digits in lower case."""
-    return F.array_remove(F.split(F.lower(line), NOT_WORD), "")
+    """Runs of letters and digits in lower case; in scripts without spaces, each letter is a word."""
+    lower = F.lower(line)
+    parts = F.when(lower.rlike(UNSPACED), F.split(lower, f"{NOT_WORD}|(?<={UNSPACED})|(?={UNSPACED})")).otherwise(F.split(lower, NOT_WORD))
+    return F.array_remove(parts, "")
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
@@ -96,9 +100,10 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
     place when one is edited into the other; such pairs are looked for by
     MinHash, which misses few (see ``BANDS``).  Of each connected group
     the first line stays, by document id and line number.  Lines of fewer than
-    ``min_words`` words never count as repeats, nor do those of rows without an id.
+    ``min_words`` words repeat equal ones only.  Blank lines never count as
+    repeats, nor do those of rows without an id.
     """
-    places = stored(_places(docs, id, text).where(F.col("words") >= min_words), "lines")
+    places = stored(_places(docs, id, text), "lines")
     lines = stored(
         places.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("words").alias("words")),
         "lines-once",

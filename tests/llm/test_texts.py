@@ -193,10 +193,10 @@ def test_repeated_lines(spark):
         (3, "one two three four five"), (4, None), (5, ""), (6, apart), (None, "one two three four five"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as line", "1 as at", "2 as kept")
-    assert {r[0]: sorted(r[1]) for r in repeated_lines(docs).collect()} == {2: [0, 2], 3: [0]}
+    assert {r[0]: sorted(r[1]) for r in repeated_lines(docs).collect()} == {2: [0, 1, 2], 3: [0]}
     left = without_repeated_lines(docs)
     assert left.columns == docs.columns
-    assert {r[0]: r[1] for r in left.collect()} == {1: rows[0][1], 2: "short line\nof its own it is this one", 4: None, 5: "", 6: apart, None: rows[6][1]}
+    assert {r[0]: r[1] for r in left.collect()} == {1: rows[0][1], 2: "of its own it is this one", 4: None, 5: "", 6: apart, None: rows[6][1]}
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -247,3 +247,8 @@ def test_lines_with_a_fifth_of_their_words_changed(spark):
     rows += [(500, " ".join(long)), (1500, " ".join(long[:50] + [f"new{i}" for i in range(400)] + long[50:]))]
     found = {r[0] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found <= {i for i, _ in rows if i >= 1000} and len(found) >= 0.97 * 151 and 1500 in found
+
+
+def test_short_and_unspaced_lines(spark):
+    rows = [(1, "Menu\n***\n\n今日は天気がとても良いです"), (2, "menu\n***\n\n今日は天気がとても良いでし\nMenus"), (3, "* * *\n今日は")]
+    assert {r[0]: sorted(r[1]) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {2: [0, 1, 3]}
