@@ -23,9 +23,8 @@ def remove_repeated_words(docs: DataFrame, id: str = "doc_id", text: str = "text
     """``(id, n_words, n_removed, kept)``, one row per document; ``kept`` joins the words left by single spaces.
 
     A word goes if it lies in ``words`` consecutive words that also start in a
-    document with a smaller id.  Sequences of half that length come first; those
-    that repeat, and they alone, are extended to twice their length, and the
-    search ends where nothing repeats.  Everything is judged on the texts given.
+    document with a smaller id.  :mod:`tallysheet.llm.repeats` finds them.
+    Everything is judged on the texts given.
     Null texts have no words.  Rows without an id are returned unchanged and
     take nothing from others.  ``id`` must be an integer column.
     """

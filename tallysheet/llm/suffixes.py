@@ -24,10 +24,7 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text
     """``(id, n_bytes, n_removed, n_spans, kept)``, one row per document; ``kept`` is binary.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts
-    anywhere else, in the same document too.  Suffixes are first put in buckets
-    by a q-gram of a quarter of that length.  Buckets of one suffix are done; the others are refined by sorting
-    on the bucket identifiers of later offsets, which are built from the
-    identifiers of the round before, until they stand for whole strings.
+    anywhere else, in the same document too.  :mod:`tallysheet.llm.repeats` finds them.
     Matches never cross documents, and strings are judged on the texts given.
     Null texts are empty.  Rows without an id are returned unchanged and take
     nothing from others.  ``id`` must be an integer column and ``length`` 32 or more.
