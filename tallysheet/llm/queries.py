@@ -9,11 +9,14 @@ from tallysheet.llm.decontaminate import contamination
 from tallysheet.llm.language import identify, train
 from tallysheet.llm.licences import scan_licences
 from tallysheet.llm.lines import repeated_lines
+from tallysheet.llm.minhash import near_duplicates as similar_texts
 from tallysheet.llm.mixing import mix
 from tallysheet.llm.neighbours import nearest
+from tallysheet.llm.phrases import collocations
 from tallysheet.llm.simhash import near_duplicates
 from tallysheet.llm.substrings import remove_repeated_words
 from tallysheet.llm.suffixes import remove_repeated_bytes
+from tallysheet.llm.whitening import whitened
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +81,18 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     return mix(_table(spark, folder, "documents")).drop("places")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document among those that share 80 % of their word pairs, and whether it stays."""
+    return similar_texts(_table(spark, folder, "documents"), shingle=2)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest components of all, at unit variance."""
+    return whitened(_table(spark, folder, "embeddings"))
