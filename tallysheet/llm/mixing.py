@@ -34,7 +34,7 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, most: flo
         .withColumn("wanted", F.sum("source_size").over(Window.partitionBy()) * F.lit(float(share)))
         .withColumn("ratio", (F.col("wanted") - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(rest))
         .withColumn("full", F.col("most") <= F.col("ratio") * F.col("weight"))
-        .withColumn("common", F.min(F.when(~F.col("full"), F.col("ratio"))).over(Window.partitionBy()))
+        .withColumn("common", F.max(F.when(~F.col("full"), F.col("ratio"))).over(Window.partitionBy()))
         .withColumn("target", F.when(F.col("full"), F.col("most")).otherwise(F.col("common") * F.col("weight")))
         .select("source", "nth", "source_size", "target")
     )

@@ -17,7 +17,7 @@ import corpus_pipeline
 from tallysheet.llm import chat
 from tallysheet.llm.language import identify, keep_identified, train
 from tallysheet.llm.licences import NOTICES, scan_licences
-from tallysheet.llm.mixing import mix
+from tallysheet.llm.mixing import mix, source_targets
 from tallysheet.llm.neighbours import nearest
 
 
@@ -60,6 +60,15 @@ def filled(sizes: dict, weights: dict, total: float) -> dict:
     return done
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_where_many_sources_stay_below_their_limit(spark, seed):
+    rng = random.Random(seed)
+    sizes = {f"s{i:02}": rng.choice([0, 5, 100, 100_000, 150_000]) for i in range(20)}
+    sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r["source"]: r["target"] for r in source_targets(sources, [5, 2, 1], 1.5, 2.0).collect()}
+    assert got == pytest.approx(filled(sizes, {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes))}, 1.5 * sum(sizes.values())))
+
+
 @pytest.mark.parametrize("block", [7, 1024])
 def test_mix_meets_its_targets(spark, block):
     rng = random.Random(2)
