@@ -214,7 +214,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     )
 
     # One text of each clustered node: the sets are taken from the texts again instead of being kept for all.
-    chosen = nodes.join(clusters, "node").select(F.col("least").alias("id")).distinct()
+    # The ids are written first, so Spark knows how few they are and can leave the texts where they lie.
+    chosen = stored(nodes.join(clusters, "node").select(F.col("least").alias("id")).distinct(), "minhash-chosen")
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(chosen, "id", "left_semi").select("text")
     members = stored(_sets(texts, shingle).join(clusters, "node").dropDuplicates(["node"]), "minhash-sets")
     groups = components(set_links(members, percent))
