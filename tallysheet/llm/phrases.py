@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallysheet.llm.texts import stored, utf8
 
-_HASH = partial(xxhash.xxh64_intdigest, seed=42)
+_HASH = xxhash.xxh64_intdigest
 
 # Shards of the corpus.  A phrase with the wanted support has at least a fourth of it, rounded up, in some shard.
 SHARDS = 4
@@ -114,23 +113,23 @@ def shard_candidates(texts: DataFrame, support: int, longest: int) -> list[np.nd
 def phrase_counts(texts: DataFrame, support: int, longest: int) -> DataFrame:
     """``(lang, phrase, size, f)``: exact counts of all phrases of up to ``longest`` words that occur ``support`` times.
 
-    ``f`` counts occurrences within pieces, overlaps included.
+    ``f`` counts occurrences within pieces, overlaps included.  The empty phrase counts all words of a language.
+    Tasks tell the phrases of a chunk apart by 64-bit keys; chunks are added up by the phrases themselves.
     """
     filters = texts.sparkSession.sparkContext.broadcast(shard_candidates(texts, support, longest))
 
+    def rows(lang: str, phrases: list[bytes], size: int, counts: np.ndarray) -> pa.RecordBatch:
+        langs, sizes = pa.array([lang] * len(phrases), pa.string()), pa.array([size] * len(phrases), pa.int32())
+        return pa.RecordBatch.from_arrays([langs, pa.array(phrases, pa.binary()).cast(pa.string()), sizes, pa.array(counts, pa.int64())], ["lang", "phrase", "size", "f"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, words in _chunks(batches):
             flat = [w for piece in words for w in piece]
+            yield rows(lang, [b""], 0, np.array([len(flat)]))
             for size, (keys, bits) in enumerate(zip(_phrase_keys(lang, words, longest), filters.value, strict=True), 1):
-                starts = np.flatnonzero(_in_filter(bits, keys)).tolist()
-                counts = Counter(b" ".join(flat[i : i + size]) for i in starts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(counts), pa.string()), pa.array(counts.keys(), pa.binary()).cast(pa.string()),
-                        pa.array([size] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64()),
-                    ],
-                    ["lang", "phrase", "size", "f"],
-                )
+                starts = np.flatnonzero(_in_filter(bits, keys))
+                _, first, counts = np.unique(keys[starts], return_index=True, return_counts=True)
+                yield rows(lang, [b" ".join(flat[i : i + size]) for i in starts[first].tolist()], size, counts)
 
     counted = texts.mapInArrow(run, "lang string, phrase string, size int, f long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= support)
@@ -155,11 +154,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", suppor
     """
     texts = docs.select(
         F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS)).cast("int").alias("shard"),
+        F.pmod(F.spark_partition_id(), F.lit(SHARDS)).alias("shard"),
     ).where(F.col("text").isNotNull())
     counts = stored(phrase_counts(texts, support, longest), "phrase-counts")
-    words = F.regexp_count(F.regexp_replace("text", r"[.,;:!?\x0A-\x0D]", " "), F.lit(r"[^\x20\x09]+"))
-    totals = texts.groupBy("lang").agg(F.sum(words.cast("long")).alias("n"))
+    totals = counts.where("size = 0").select("lang", F.col("f").alias("n"))
 
     phrases = counts.where("size > 1").withColumn("words", F.split("phrase", " "))
     cuts = phrases.withColumn("k", F.explode(F.expr("sequence(1, size - 1)"))).select(

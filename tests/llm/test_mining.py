@@ -130,7 +130,7 @@ def test_chunks_hold_every_piece(monkeypatch):
 
 
 def test_scores_of_counts_whose_products_pass_64_bits(spark, monkeypatch):
-    f = {"a": 10**14 + 7, "b": 10**14 + 3, "a b": 10**14 - 9}
+    f = {"": 10**15, "a": 10**14 + 7, "b": 10**14 + 3, "a b": 10**14 - 9}
     counted = spark.createDataFrame([("en", p, len(p.split()), n) for p, n in f.items()], "lang string, phrase string, size int, f long")
     monkeypatch.setattr(phrases, "phrase_counts", lambda *_: counted)
     (row,) = collocations(spark.createDataFrame([("a b", "en")], "text string, lang string")).collect()
