@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallysheet.operators import billing, timesheet as ts
 from tallysheet.plans.defaults import AS_OF, END, START
+from tallysheet.schemas import TIMESHEET
 from tallysheet.session import run_dir
-from tallysheet.sources.sinks import replace_partitions
+from tallysheet.sources.dated import DatedTable
 from tallysheet.sources.tables import Tables
 
 # The early cut of the stored timesheet that a later computation refreshes.
@@ -64,20 +65,14 @@ def billable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_window(t: Tables, as_of, table: str, look_back_days: int = 34) -> DataFrame:
     """Rebuild the timesheet of the window ``as_of - look_back_days`` to ``as_of`` into ``table``.
 
-    The table is partitioned by work date and only the window's dates are
-    overwritten (dynamic partition overwrite), so earlier dates keep their
-    rows.  Spark commits the new partitions only when the job succeeds, so a
-    stopped run leaves the previous window in place, and a rerun writes the
-    same rows.  Returns the window as written.
+    All dates of the window are replaced together, those without a roster
+    worker by nothing; earlier dates keep their rows.  A stopped run leaves
+    the previous window in place.  Returns the window as written.
     """
-    start = as_of - dt.timedelta(days=look_back_days)
-    replace_partitions(timesheet_of(t, start, as_of), table, "work_date")
-    stored = t.spark.read.parquet(table)
-    return stored.where(F.col("work_date").between(F.lit(start), F.lit(as_of))).select(
-        "user_id", "work_date", "name", "job_code", "minutes", "leave_id",
-        "branch_id", "department_id", "user_category_id", "employee_category_id",
-        "designation_id", "section_id", "group3_id",
-    )
+    days = [as_of - dt.timedelta(days=n) for n in range(look_back_days, -1, -1)]
+    stored = DatedTable(t.spark, table, TIMESHEET)
+    stored.replace(timesheet_of(t, days[0], as_of), days)
+    return stored.read(days)
 
 
 def refresh_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:

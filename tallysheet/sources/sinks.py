@@ -1,4 +1,4 @@
-"""Sinks: versioned tables, partition replacement, CSV reports and JSON payloads.
+"""Sinks: versioned tables, CSV reports and JSON payloads.
 
 Nothing here overwrites a path that the plan being written reads: a new
 version goes to a new folder, and callers switch to it once it is complete
@@ -7,8 +7,6 @@ version goes to a new folder, and callers switch to it once it is complete
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
@@ -39,37 +37,6 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
-
-    Uses dynamic partition overwrite; partitions without new rows keep their
-    files.  ``df`` must not be computed from ``path`` itself.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def write_once_partitioned(df: DataFrame, path: str, partition_col: str) -> bool:
-    """Write ``df`` to ``path`` partitioned by ``partition_col``, unless a complete write exists.
-
-    A partitioned write under dynamic partition overwrite leaves no
-    ``_SUCCESS`` file, so completion is recorded in a marker folder beside
-    the table (``<path>._ready``), written after the table.  Returns True when
-    this call wrote the table.
-    """
-    spark = df.sparkSession
-    marker = path.rstrip("/") + "._ready"
-    if is_complete(spark, marker):
-        return False
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    spark.range(1).write.mode("overwrite").parquet(marker)
-    return True
-
-
 CSV_OPTIONS = {
     "header": True,
     # Text is written exactly as stored: no trimming, and "" kept apart from null.
@@ -102,22 +69,15 @@ def write_payloads(payloads: DataFrame, path: str, column: str = "payload") -> N
         payloads.select(column).write.mode("overwrite").text(path)
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``; none if it doesn't exist."""
+    hroot = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()] if fs.exists(hroot) else []
 
 
 def complete_versions(spark: SparkSession, root: str, prefix: str = "through=") -> list[tuple[int, str]]:
     """``(number, path)`` of every complete version folder ``<root>/<prefix><number>``, in order."""
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hroot):
-        return []
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
-            path = status.getPath().toString()
-            if is_complete(spark, path):
-                found.append((int(name[len(prefix):]), path))
-    return sorted(found)
+    numbers = [name[len(prefix):] for name in folder_names(spark, root) if name.startswith(prefix)]
+    found = [(int(n), f"{root}/{prefix}{n}") for n in numbers if n.lstrip("-").isdigit()]
+    return sorted((n, path) for n, path in found if is_complete(spark, path))
