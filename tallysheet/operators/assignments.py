@@ -10,11 +10,11 @@ by ``seq``; workers are spread over tasks by the shuffle on ``user_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallysheet.functions.exprs import blank
-from tallysheet.operators.common import ROUND_SIZE, change_rounds
+from tallysheet.operators.common import ROUND_SIZE, bounded_broadcast, change_rounds, unit_names
 from tallysheet.policy import DEFAULT_POLICY, Policy
 
 REQUEST_TIME = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -22,6 +22,11 @@ REQUEST_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 INTERVAL = ["job_code", "from_date", "to_date"]
 
 
+def trimmed_text(c: str) -> Column:
+    """The text without white space at its ends: spaces, tabs and line breaks."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def _request_date(text: Column) -> tuple[Column, Column]:
     """``(date, problem)`` of one request time: null date and a reason when it is not well formed."""
     ts = F.try_to_timestamp(text, F.lit(REQUEST_TIME))
@@ -42,7 +47,7 @@ def validate_assignments(requests: DataFrame) -> DataFrame:
     trimming and both dates are well formed (see :func:`_request_date`).
     """
     trimmed = requests.select(
-        "seq", *[F.trim(F.col(c)).alias(c) for c in ["user_id", "job_code", "from_date", "to_date"]],
+        "seq", *[trimmed_text(c).alias(c) for c in ["user_id", "job_code", "from_date", "to_date"]],
         "created_by", "uploaded_at",
     )
     from_day, from_problem = _request_date(F.col("from_date"))
@@ -176,6 +181,24 @@ def job_roster(assignments: DataFrame, workers: DataFrame, job_code: str) -> Dat
     )
 
 
+def unassigned_bookings(job_time: DataFrame, assignments: DataFrame, workers: DataFrame) -> DataFrame:
+    """Minutes per worker, day and job booked to a job that the worker wasn't assigned to that day.
+
+    A worker's assignments never overlap, so the one that began last is the
+    only one that can cover a day.  One walk over each worker's assignments and
+    booked days in order finds it, without a row for each assigned day.
+    ``assigned_job`` is the job of the covering assignment, if any.
+    """
+    booked = job_time.where("job_code is not null").groupBy("user_id", "work_date", "job_code").agg(F.coalesce(F.sum("minutes"), F.lit(0)).alias("minutes"))
+    booked = booked.join(workers.select("user_id"), "user_id", "left_semi")
+    began = assignments.select("user_id", F.col("from_date").alias("work_date"), F.struct("job_code", "to_date").alias("begun"))
+    walk = Window.partitionBy("user_id").orderBy("work_date", F.col("begun").isNull())
+    latest = F.last("begun", ignorenulls=True).over(walk)
+    covered = booked.unionByName(began, allowMissingColumns=True).withColumn("latest", latest).where("begun is null")
+    assigned = F.when(F.col("latest.to_date") >= F.col("work_date"), F.col("latest.job_code"))
+    return covered.select("user_id", "work_date", "job_code", "minutes", assigned.alias("assigned_job")).where("not job_code <=> assigned_job")
+
+
 def assignment_history(history: DataFrame, created_by=None, start=None, end=None) -> DataFrame:
     """History rows by uploader and with the requested interval inside ``[start, end]``."""
     cond = F.lit(True)
@@ -186,3 +209,10 @@ def assignment_history(history: DataFrame, created_by=None, start=None, end=None
     if end is not None:
         cond = cond & (F.col("to_date") <= F.lit(end))
     return history.where(cond & F.col("from_date").isNotNull() & F.col("to_date").isNotNull())
+
+
+def with_departments(history: DataFrame, workers: DataFrame, org_units: DataFrame) -> DataFrame:
+    """History rows with the name of the worker's department, null where either is unknown."""
+    names = bounded_broadcast(unit_names(org_units, "department", "department_id", "department_name"))
+    staff = workers.select("user_id", "department_id").join(names, "department_id").select("user_id", "department_name")
+    return history.join(staff, "user_id", "left")

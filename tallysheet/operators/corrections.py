@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallysheet.operators.common import unit_names
+from tallysheet.operators.punches import IN, OUT, pair_punches, processed_punches, shift_durations
 
 # Worker ids: capitals and digits with at most one inner hyphen.
-WORKER_ID = r"^[A-Z0-9]+(-[A-Z0-9]+)?$"
+WORKER_ID = r"^[A-Z0-9]+(-[A-Z0-9]+)?\z"
 # Times of day on the 24-hour clock.
-HHMM = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
-ATTENDANCE_DATE = r"^\d{2}/\d{2}/\d{4}$"
+HHMM = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
+ATTENDANCE_DATE = r"^\d{2}/\d{2}/\d{4}\z"
 
 CORRECTION_FILE = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -31,10 +32,10 @@ CORRECTION_FILE = T.StructType([
 APPLICATION_STATUS = {1: "pending", 2: "approved", 3: "rejected"}
 
 
-def validate_corrections(rows: DataFrame, as_of) -> DataFrame:
+def validate_corrections(rows: DataFrame, as_of, file: str | None = None) -> DataFrame:
     """Every row with ``status``, ``message``, its parsed date, and ``file_ok`` for the whole file.
 
-    The file verdict is one global aggregate (a single boolean).
+    ``file`` names the column that tells files apart; without it all rows are one file.
 
     A row is ok when the id is capitals and digits with at most one inner
     hyphen, the date is a real ``dd/MM/yyyy`` not after ``as_of``, and both
@@ -57,6 +58,9 @@ def validate_corrections(rows: DataFrame, as_of) -> DataFrame:
         F.when(message.isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
         message.alias("message"),
     )
+    if file is not None:
+        verdicts = checked.groupBy(F.col(file).alias("_file")).agg(F.bool_and(F.col("status") == "ok").alias("file_ok"))
+        return checked.join(verdicts, F.col(file).eqNullSafe(F.col("_file"))).drop("_file")
     file_ok = checked.agg(F.coalesce(F.bool_and(F.col("status") == "ok"), F.lit(True))).first()[0]
     return checked.withColumn("file_ok", F.lit(bool(file_ok)))
 
@@ -83,6 +87,21 @@ def corrections_to_punches(valid: DataFrame) -> DataFrame:
     return valid.where(F.col("status") == "ok").select("user_id", F.inline(pair)).withColumn("processed", F.lit(True))
 
 
+def corrected_shifts(punches: DataFrame, checked: DataFrame) -> DataFrame:
+    """Shift pairs and durations of the clock's processed punches and those of accepted correction files.
+
+    ``corrected`` marks rows whose IN or OUT the clock lacks.
+    """
+    clock = processed_punches(punches)
+    added = processed_punches(corrections_to_punches(checked.where("file_ok"))).join(clock, ["user_id", "io_type", "ts"], "left_anti")
+    shifts = shift_durations(pair_punches(clock.unionByName(added.select(*clock.columns))))
+    for column, direction in (("in_ts", IN), ("out_ts", OUT)):
+        own = added.where(F.col("io_type") == direction).select("user_id", F.col("ts").alias(column), F.lit(True).alias(f"{column}_added"))
+        shifts = shifts.join(own, ["user_id", column], "left")
+    corrected = F.coalesce("in_ts_added", F.lit(False)) | F.coalesce("out_ts_added", F.lit(False))
+    return shifts.select("user_id", "work_date", "in_ts", "out_ts", "duration", corrected.alias("corrected"))
+
+
 def correction_log(checked: DataFrame, created_by: str, created_at) -> DataFrame:
     """One log row per attempted correction, accepted only when its whole file was."""
     return checked.select(

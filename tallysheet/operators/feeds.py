@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallysheet.functions.exprs import blank, job_code_inbound, job_code_outbound, personnel_no, personnel_no_legacy
+from tallysheet.policy import DEFAULT_POLICY
 
 
 def conform_feed(job_time: DataFrame) -> DataFrame:
@@ -67,16 +68,53 @@ def feed_hours(feed: DataFrame, policy: FeedPolicy = FEED_POLICY) -> DataFrame:
         job_code_inbound("job_code").alias("job_code"),
         entry_hours("hours").alias("_h"),
     ).where(F.col("_h") != 0)
+    return _after_break(entries, "work_date", policy)
+
+
+def _after_break(entries: DataFrame, day: str, policy: FeedPolicy) -> DataFrame:
+    """Hours (``_h``) summed per worker, day and job, less the policy's break, up to its cap."""
     total = F.col("_sum")
     over = total >= F.lit(policy.break_from) if policy.break_inclusive else total > F.lit(policy.break_from)
     hours = F.when(over, total - F.lit(policy.break_hours)).otherwise(total)
     if policy.cap is not None:
         hours = F.least(hours, F.lit(policy.cap))
     return (
-        entries.groupBy("personnel_no", "work_date", "job_code")
+        entries.groupBy("personnel_no", day, "job_code")
         .agg(F.sum("_h").alias("_sum"))
-        .select("personnel_no", "work_date", "job_code", hours.cast("decimal(10,1)").alias("hours"))
+        .select("personnel_no", day, "job_code", hours.cast("decimal(10,1)").alias("hours"))
+    )
+
+
+# How the attendance system's service writes dates and hours.
+SERVICE_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+SERVICE_HOURS = r"^[0-9]+(:[0-5][0-9])?\z"
+
+
+def document_entries(docs: DataFrame) -> DataFrame:
+    """Every entry of the service's timesheet documents that has a job and hours, with what is wrong with it.
+
+    ``docs`` has ``doc_id`` and the array ``timesheet``; repeated entries count
+    each time.  ``reason`` names the malformed field, null for a good entry:
+    ``worker`` is empty, ``date`` is no real date written ``M/d/yyyy``, or
+    ``hours`` is neither a number nor ``H:MM``.
+    """
+    entries = docs.select("doc_id", F.inline("timesheet")).where("job_code <> '' and job_hours <> ''")
+    day = F.when(F.col("attendance_date").rlike(SERVICE_DATE), F.try_to_date("attendance_date", "M/d/yyyy"))
+    hours = F.when(F.col("job_hours").rlike(SERVICE_HOURS), entry_hours("job_hours"))
+    return entries.withColumns({"work_date": day, "entry_hours": hours}).withColumn("reason", F.coalesce(
+        F.when(F.coalesce(F.col("userid") == "", F.lit(True)), F.lit("worker")),
+        F.when(F.col("work_date").isNull(), F.lit("date")),
+        F.when(F.col("entry_hours").isNull(), F.lit("hours")),
+    ))
+
+
+def document_billing(entries: DataFrame, policy: FeedPolicy = FEED_POLICY, category: str = DEFAULT_POLICY.ledger_category) -> DataFrame:
+    """The ERP's rows for the good entries of :func:`document_entries`, in its spelling, under the older policy."""
+    good = entries.where("reason is null and entry_hours <> 0").select(
+        personnel_no_legacy("userid").alias("personnel_no"), F.date_format("work_date", "yyyy-MM-dd").alias("trans_date"),
+        job_code_outbound("job_code").alias("job_code"), F.col("entry_hours").alias("_h"),
     )
+    return _after_break(good, "trans_date", policy).withColumn("category", F.lit(category))
 
 
 FEED_DOC = T.StructType([

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallysheet.functions.exprs import (
     GRID_DAYS,
     day_column,
+    half_hour_hours,
     month_period_end,
     month_period_start,
     pay_period_end,
@@ -374,3 +375,38 @@ def replay_worker(billable: DataFrame, personnel: str, start, end) -> DataFrame:
     return billable.where(
         (F.col("personnel_no") == personnel) & F.col("work_date").between(F.lit(start), F.lit(end))
     )
+
+
+def billing_drift(ledger: DataFrame, billable: DataFrame) -> DataFrame:
+    """Worker-days already sent to the ERP whose billable hours have changed since.
+
+    A merge never touches synced rows, so late entries and changed rules leave
+    the ERP with hours that are no longer due.  ``difference`` is what is due
+    less what was sent, over all jobs of the day.
+    """
+    key, total = ["personnel_no", "work_date"], F.sum("hours").cast("decimal(10,1)")
+    sent = ledger.where("synced").groupBy(*key).agg(total.alias("sent_hours"))
+    due = billable.groupBy(*key).agg(total.alias("due_hours"))
+    both = sent.join(due, key, "left").withColumn("due_hours", F.coalesce("due_hours", F.lit(0).cast("decimal(10,1)")))
+    difference = (F.col("due_hours") - F.col("sent_hours")).cast("decimal(10,1)")
+    return both.withColumn("difference", difference).where("difference <> 0")
+
+
+def job_period_summary(timesheet: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per job and pay period: who clocked how many hours, and how many were billed, sent, are waiting or were refused.
+
+    Both sides are summed before they meet.  Days are rounded to half hours before the sum.
+    """
+    key, hours = ["job_code", "period_start"], "decimal(12,1)"
+    clocked = timesheet.where("job_code is not null").groupBy("job_code", pay_period_start("work_date").alias("period_start")).agg(
+        F.count_distinct(F.when(F.col("minutes") > 0, F.col("user_id"))).alias("n_workers"), F.sum(half_hour_hours("minutes")).alias("clocked_hours"),
+    )
+    in_state = lambda state: F.sum(F.when(F.col("state") == state, F.col("hours")))
+    billed = ledger_by_state(ledger).groupBy("job_code", pay_period_start("work_date").alias("period_start")).agg(
+        F.sum("hours").alias("billed_hours"), in_state("completed").alias("synced_hours"),
+        in_state("sendable").alias("sendable_hours"), in_state("failed").alias("failed_hours"),
+    )
+    sums = ["clocked_hours", "billed_hours", "synced_hours", "sendable_hours", "failed_hours"]
+    return clocked.join(billed, key, "full_outer").select(
+        *key, F.coalesce("n_workers", F.lit(0)).cast("long").alias("n_workers"), *[F.coalesce(F.col(c), F.lit(0)).cast(hours).alias(c) for c in sums],
+    )

@@ -80,6 +80,11 @@ def _rule_defaults(values: dict) -> list[Column]:
     ]
 
 
+def new_job_rules(jobs: DataFrame) -> DataFrame:
+    """Default rules of newly registered jobs, which have no department yet."""
+    return jobs.select("job_code", *_rule_defaults(REGISTER_RULE), F.lit(None).cast("int").alias("department_id"))
+
+
 def seed_job_rules(jobs: DataFrame) -> DataFrame:
     """First rules for every job of the master, with the seed defaults."""
     return jobs.select("job_code", "name", *_rule_defaults(SEED_RULE))
@@ -233,11 +238,7 @@ def register_jobs(jobs: DataFrame, rules: DataFrame, new: DataFrame, as_of,
         (F.lit(top) + F.col("_n")).alias("job_id"), "job_code", "name", "from_date", "to_date"
     )
     next_jobs = jobs.select(*added.columns).unionByName(added)
-    new_rules = added.select(
-        "job_code", *_rule_defaults(REGISTER_RULE),
-        F.lit(None).cast("int").alias("department_id"),
-    )
-    next_rules = rules.unionByName(new_rules.select(*rules.columns))
+    next_rules = rules.unionByName(new_job_rules(added).select(*rules.columns))
     outcomes = checked.select("seq", "job_code", *_status(F.col("message")))
     return next_jobs, next_rules, outcomes
 
@@ -247,10 +248,10 @@ def import_jobs(jobs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]
 
     Codes over 15 characters fail, as do ids or codes that are present already
     or that an earlier row of the feed has; names
-    are cleaned (letters, digits, spaces and ``-_.()[]``).
+    keep letters, digits and ``-_.()[]``, 30 of them at most.
     """
     cleaned = rows.select("seq", "job_id", F.trim("job_code").alias("job_code"),
-                          clean_unit_name(F.col("name"), 100).alias("name"), "from_date", "to_date")
+                          clean_unit_name(F.regexp_replace("name", " ", ""), 30).alias("name"), "from_date", "to_date")
     by_id = jobs.select("job_id", F.lit(True).alias("_id_taken"))
     by_code = jobs.select("job_code", F.lit(True).alias("_code_taken"))
     first_id = cleaned.groupBy("job_id").agg(F.min("seq").alias("_id_first"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallysheet.policy import DEFAULT_POLICY
@@ -163,6 +163,25 @@ def leave_days(workers: DataFrame, leaves: DataFrame, start, end,
     )
 
 
+def absence_spells(workers: DataFrame, job_time: DataFrame, punches: DataFrame, leaves: DataFrame, start, end,
+                   branch: int = DEFAULT_POLICY.roster_branch) -> DataFrame:
+    """Runs of consecutive roster days without booked minutes, a processed punch or leave, each as long as possible.
+
+    What accounts for a day is reduced to one row per worker and day first.
+    The days of a run have the same distance from their rank among the
+    worker's absences, so one window over at most the range's days finds it.
+    """
+    booked = _in_range(job_time, start, end).where("minutes > 0").select(*KEY)
+    clocked = _in_range(punches.where("processed").select("user_id", F.to_date("ts").alias("work_date")), start, end)
+    on_leave = day_leaves(leaves, start, end).select(*KEY)
+    accounted = booked.union(clocked).union(on_leave).distinct()
+    absent = roster_calendar(workers, start, end, branch).join(by_key(accounted), KEY, "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("work_date"))
+    runs = absent.withColumn("run", F.date_sub("work_date", rank)).groupBy("user_id", "run")
+    first, last = F.min("work_date").alias("from_date"), F.max("work_date").alias("to_date")
+    return runs.agg(first, last, F.count("*").cast("int").alias("n_days")).drop("run")
+
+
 def replace_keys(base: DataFrame, replacements: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Rows of ``base`` whose key has no replacement, plus every replacement row.
 

@@ -14,6 +14,7 @@ from tallysheet.sources.tables import Tables
 
 ACTIVE_DAY = dt.date(2024, 3, 15)
 ROSTER_JOB = "PRJ-135623"
+LOG_DAY = dt.date(2024, 2, 6)
 HISTORY_UPLOADER = "planner1"
 HISTORY_FROM = dt.date(2024, 1, 1)
 HISTORY_TO = dt.date(2024, 12, 31)
@@ -111,3 +112,19 @@ def assignment_upload(spark: SparkSession, data_dir: str, folder: str | None = N
     """
     t = Tables(spark, data_dir)
     return upload_assignments(t.assignment_requests, t.workers, t.jobs, folder or run_dir(spark, "assignment_upload"))
+
+
+def assignment_day_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests uploaded on 2024-02-06, with their outcome and the worker's department."""
+    t = Tables(spark, data_dir)
+    uploaded = t.assignment_requests.where(F.to_date("uploaded_at") == F.lit(LOG_DAY))
+    history = upload_history(uploaded, t.workers, t.jobs)
+    return asg.with_departments(history, t.workers, t.org_units).select(
+        "seq", "created_by", "user_id", "job_code", "status", "department_name"
+    )
+
+
+def unassigned_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job time booked to a job that the worker wasn't assigned to on that day."""
+    t = Tables(spark, data_dir)
+    return asg.unassigned_bookings(t.job_time, assignments_of(t), t.workers)

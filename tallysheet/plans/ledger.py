@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallysheet.operators import ledger as lg
 from tallysheet.operators.common import number_rows as numbered
 from tallysheet.plans.defaults import END, START
-from tallysheet.plans.timesheet import billable_of
+from tallysheet.plans.timesheet import billable_of, timesheet_of
 from tallysheet.session import run_dir
 from tallysheet.sources.sinks import write_payloads, write_version
 from tallysheet.sources.tables import Tables
@@ -161,3 +161,15 @@ def replay_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return billable_of(t, start or START, end or END)
 
     return lg.replay_run(billable_for, t.ledger, t.acks, first_run)
+
+
+def billing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent worker-days of which the quarter's billable hours now differ."""
+    t = Tables(spark, data_dir)
+    return lg.billing_drift(t.ledger, billable_of(t))
+
+
+def job_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clocked and billed hours per job and pay period."""
+    t = Tables(spark, data_dir)
+    return lg.job_period_summary(timesheet_of(t), t.ledger)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallysheet.operators import feeds as fd
 from tallysheet.operators import masterdata as md
+from tallysheet.session import run_dir
 from tallysheet.sources.sinks import write_outcomes, write_version
 from tallysheet.sources.tables import Tables
 
 RULE_SEARCH_TERM = "ERP-24"
+DEDUCTION_SEARCH_TERM = "An"
 
 
 def validate_job_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +118,28 @@ def upload_deductions(spark: SparkSession, path: str, deductions: DataFrame, fol
     next_rows, outcomes = md.upsert_deductions(deductions, changes)
     write_outcomes(outcomes.join(upload.drop("user_id"), "seq"), f"{folder}/outcomes")
     return write_version(next_rows, f"{folder}/deductions")
+
+
+def search_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour deductions whose worker id or name contains the search term, ignoring case."""
+    return md.search_text(Tables(spark, data_dir).deductions, ["user_id", "user_name"], DEDUCTION_SEARCH_TERM)
+
+
+def _write_document_billing(entries: DataFrame, folder: str) -> DataFrame:
+    """Price the good entries; the malformed ones are written beside them with their document and reason."""
+    write_version(entries.where("reason is not null").drop("work_date", "entry_hours"), f"{folder}/malformed")
+    return write_version(fd.document_billing(entries), f"{folder}/rows")
+
+
+def document_billing_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The ERP's rows from the attendance system's timesheet documents; malformed entries are set aside."""
+    entries = fd.document_entries(Tables(spark, data_dir).timesheet_docs)
+    return _write_document_billing(entries, folder or run_dir(spark, "document_billing_run"))
+
+
+def replay_worker(spark: SparkSession, data_dir: str, worker: str = "WK0000001", start: dt.date = dt.date(2024, 1, 1),
+                  end: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
+    """The rows of one worker and date range again, to send them once more."""
+    entries = fd.document_entries(Tables(spark, data_dir).timesheet_docs)
+    own = entries.where((F.col("userid") == worker) & F.col("work_date").between(F.lit(start), F.lit(end)))
+    return fd.document_billing(own)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallysheet.operators import punches as pn
+from tallysheet.session import run_dir
 from tallysheet.sources.tables import Tables
+from tallysheet.streaming import presence
 
 
 def select_punches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +36,10 @@ def missing_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worker-days of branch 9 with an IN that no OUT closed or an OUT that closed nothing."""
     t = Tables(spark, data_dir)
     return pn.open_shifts(pn.punch_report(t.punches, t.workers, t.org_units))
+
+
+def stream_presence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Who is on site after all punches, read as a stream; naming the ``folder`` of an earlier run takes in new files only."""
+    # Streams take a single file only where a pattern names it; the table may also be a folder of files.
+    source = data_dir.rstrip("/") + "/punches.{parquet}"
+    return presence.stream_presence(spark, source, Tables(spark, data_dir).workers, folder or run_dir(spark, "stream_presence"))

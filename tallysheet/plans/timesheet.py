@@ -87,3 +87,9 @@ def replace_timesheet_days(spark: SparkSession, data_dir: str) -> DataFrame:
     base = timesheet_of(t, START, EARLY_END, job_time=early)
     newer = timesheet_of(t, LATE_START, END)
     return ts.replace_keys(base, newer).select("user_id", "work_date", "job_code", "minutes", "leave_id")
+
+
+def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unexplained absences of branch 1 in the quarter."""
+    t = Tables(spark, data_dir)
+    return ts.absence_spells(t.workers, t.job_time, t.punches, t.leaves, START, END)

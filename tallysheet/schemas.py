@@ -63,12 +63,29 @@ PERIODS = _struct(
     ("from_date", D), ("to_date", D), ("active", B),
 )
 ORG_UNITS = _struct(("kind", S), ("id", I), ("name", S))
+UNIT_CODES = _struct(("kind", S), ("code", S), ("name", S), ("unit_id", I))
+ERP_CHANGES = _struct(
+    ("seq", L), ("entity", S), ("action", S), ("employee_id", S), ("employee_name", S), ("branch_code", S),
+    ("department_code", S), ("position", S), ("employee_category", S), ("employee_status", S), ("start_date", D),
+    ("end_date", D), ("new_start_date", D), ("new_end_date", D), ("project_id", S), ("project_name", S),
+    ("project_start", D), ("project_end", D), ("department_name", S),
+)
+CORRECTIONS = _struct(
+    ("correction_id", L), ("file_id", L), ("user_id", S), ("attendance_date", S), ("in_time", S), ("out_time", S),
+)
+TIMESHEET_DOCS = _struct(
+    ("doc_id", L),
+    ("timesheet", T.ArrayType(_struct(("userid", S), ("attendance_date", S), ("job_code", S), ("job_hours", S)))),
+)
 
 TIMESHEET = _struct(
     ("user_id", S), ("work_date", D), ("name", S), ("job_code", S), ("minutes", I),
     ("leave_id", S), *[(c, I) for c in ORG_COLUMNS],
 )
 
+# Each worker's latest processed punch, kept in buckets of workers.
+LATEST_PUNCHES = _struct(("user_id", S), ("last_ts", TS), ("on_site", B), ("bucket", I))
+
 TABLES: dict[str, T.StructType] = {
     "workers": WORKERS,
     "job_time": JOB_TIME,
@@ -82,5 +99,9 @@ TABLES: dict[str, T.StructType] = {
     "acks": ACKS,
     "periods": PERIODS,
     "org_units": ORG_UNITS,
+    "unit_codes": UNIT_CODES,
+    "erp_changes": ERP_CHANGES,
+    "corrections": CORRECTIONS,
+    "timesheet_docs": TIMESHEET_DOCS,
     "timesheet": TIMESHEET,
 }
