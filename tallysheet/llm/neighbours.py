@@ -117,7 +117,7 @@ def _usable(vector: str) -> Column:
 
 
 def nearest(vectors: DataFrame, asked: Column, id: str = "vec_id", vector: str = "embedding", k: int = 10,
-            tables: int = 4, functions: int = 4, probes: int = 40, width: float = 1.5) -> DataFrame:
+            tables: int = 10, functions: int = 4, probes: int = 40, width: float = 1.5) -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` nearest found to each row where ``asked`` holds, among all other rows.
 
     Each table hashes a vector to a cell of ``functions`` random projections,

@@ -128,6 +128,15 @@ def test_nearest_vectors_against_brute_force(spark):
     assert [r["vec_id"] for r in got[150]] == list(range(100, 110))
 
 
+def test_nearest_of_evenly_spread_vectors(spark):
+    x = np.random.default_rng(9).normal(size=(1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest(table, F.col("vec_id") % 50 == 0).collect()}
+    best = {(q, int(i)) for q in range(0, 1500, 50) for i in np.argsort(((x - x[q]) ** 2).sum(1))[1:11]}
+    assert len(got) == len(best) and len(got & best) >= 0.9 * len(best)
+
+
 def test_nearest_of_outliers_are_exact(spark, monkeypatch):
     monkeypatch.setattr("tallysheet.llm.neighbours.WHOLE_BLOCK", 70)
     rng = np.random.default_rng(6)
