@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallysheet.llm.texts import stored, utf8
@@ -207,11 +207,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     named = marked.where("id is not null and n_shingles > 0")
     nodes = named.groupBy("node").agg(F.min("id").alias("least"), F.first("keys").alias("keys"))
     entries = nodes.select("node", F.explode("keys").alias("key"))
-    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    clusters = stored(
-        components(entries.join(hubs, "key").select("node", "hub").distinct(), "node", "hub").withColumnRenamed("component", "cluster"),
-        "minhash-clusters",
-    )
+    linked = entries.select("node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
+    clusters = stored(components(linked.distinct(), "node", "hub").withColumnRenamed("component", "cluster"), "minhash-clusters")
 
     # One text of each clustered node: the sets are taken from the texts again instead of being kept for all.
     # The ids are written first, so Spark knows how few they are and can leave the texts where they lie.
