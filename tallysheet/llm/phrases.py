@@ -81,7 +81,7 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def shard_candidates(texts: DataFrame, support: int, longest: int) -> list[np.ndarray]:
-    """A filter for each phrase length that passes every phrase that is frequent in some shard.
+    """A filter for each phrase length that passes every phrase that is frequent in some shard and can be in all.
 
     ``texts`` has ``text``, ``lang`` and ``shard``.  Each shard is mined whole at
     its part of ``support``, length by length: a phrase is only
@@ -106,7 +106,10 @@ def shard_candidates(texts: DataFrame, support: int, longest: int) -> list[np.nd
                 )
 
         counted = texts.mapInArrow(run, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-        filters.append(_filter(counted.where(F.col("n") >= least).select("key")))
+        # A shard where the phrase isn't frequent adds least - 1 occurrences at most.
+        most = F.sum("n") + (SHARDS - F.count("*")) * (least - 1)
+        frequent = counted.where(F.col("n") >= least).groupBy("key").agg(most.alias("most"))
+        filters.append(_filter(frequent.where(F.col("most") >= support).select("key")))
     return filters
 
 
