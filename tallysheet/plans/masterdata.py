@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tallysheet.operators import feeds as fd
 from tallysheet.operators import masterdata as md
+from tallysheet.operators.common import number_rows
 from tallysheet.session import run_dir
 from tallysheet.sources.sinks import write_outcomes, write_version
 from tallysheet.sources.tables import Tables
@@ -76,16 +77,19 @@ DEDUCTION_FILE = T.StructType([
 ])
 
 
-def _read_upload(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """An uploaded CSV with a header, every field as text, numbered by its line order in ``seq``.
+def _read_upload(spark: SparkSession, path: str, schema: T.StructType, folder: str) -> DataFrame:
+    """Uploaded CSV files with a header, every field as text, numbered in ``seq`` by file name and line.
 
-    Blank lines are skipped by the reader.  The line order is taken from the
-    file name and the row's position within its split, which is stable for
-    a given file.
+    Blank lines are skipped by the reader.  Lines with too many or too few
+    fields are written to ``malformed`` under ``folder`` and not returned.
     """
-    rows = spark.read.schema(schema).options(header=True, ignoreLeadingWhiteSpace=False,
-                                             ignoreTrailingWhiteSpace=False).csv(path)
-    return rows.withColumn("seq", F.monotonically_increasing_id())
+    given = T.StructType([*schema.fields, T.StructField("line", T.StringType())])
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "columnNameOfCorruptRecord": "line"}
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at")]
+    rows = spark.read.schema(given).options(**options).csv(path).select(*given.names, *place)
+    numbered = write_version(number_rows(rows, ["_file", "_block", "_at"], "seq"), f"{folder}/upload")
+    write_version(numbered.where("line is not null").select("seq", F.col("_file").alias("file"), "line"), f"{folder}/malformed")
+    return numbered.where("line is null").select(*schema.names, "seq")
 
 
 def upload_job_rules(spark: SparkSession, path: str, rules: DataFrame, folder: str) -> DataFrame:
@@ -94,7 +98,7 @@ def upload_job_rules(spark: SparkSession, path: str, rules: DataFrame, folder: s
     Hours that are not numbers count as missing and fail validation.
     Returns the new rules, also written under ``folder``.
     """
-    upload = _read_upload(spark, path, RULE_FILE)
+    upload = _read_upload(spark, path, RULE_FILE, folder)
     changes = upload.select(
         "seq", F.trim("job_code").alias("job_code"),
         *[F.expr(f"try_cast({c} AS decimal(10,3))").alias(c) for c in md.HOUR_FIELDS],
@@ -106,7 +110,7 @@ def upload_job_rules(spark: SparkSession, path: str, rules: DataFrame, folder: s
 
 def upload_deductions(spark: SparkSession, path: str, deductions: DataFrame, folder: str) -> DataFrame:
     """Read a deduction CSV, upsert its valid rows by worker, and write success and failure files."""
-    upload = _read_upload(spark, path, DEDUCTION_FILE)
+    upload = _read_upload(spark, path, DEDUCTION_FILE, folder)
     changes = upload.select(
         "seq", F.trim("user_id").alias("user_id"), "user_name",
         F.expr("try_to_date(from_date, 'yyyy-MM-dd')").alias("from_date"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallysheet.operators import presence as pr
 from tallysheet.operators import punches as pn
 from tallysheet.session import run_dir
 from tallysheet.sources.tables import Tables
@@ -43,3 +44,13 @@ def stream_presence(spark: SparkSession, data_dir: str, folder: str | None = Non
     # Streams take a single file only where a pattern names it; the table may also be a folder of files.
     source = data_dir.rstrip("/") + "/punches.{parquet}"
     return presence.stream_presence(spark, source, Tables(spark, data_dir).workers, folder or run_dir(spark, "stream_presence"))
+
+
+def clocked_vs_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes present beside minutes booked, for every worker-day that has either."""
+    return pr.clocked_vs_booked(shift_durations(spark, data_dir), Tables(spark, data_dir).job_time)
+
+
+def peak_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest number of workers on site at once, per branch and day."""
+    return pr.peak_presence(shift_durations(spark, data_dir), Tables(spark, data_dir).workers)

@@ -93,3 +93,9 @@ def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexplained absences of branch 1 in the quarter."""
     t = Tables(spark, data_dir)
     return ts.absence_spells(t.workers, t.job_time, t.punches, t.leaves, START, END)
+
+
+def unbilled_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why booked time of the quarter was not billed."""
+    t = Tables(spark, data_dir)
+    return billing.unbilled_time(t.job_time, billable_of(t), t.workers, START, END)
