@@ -29,8 +29,13 @@ def words_of(line: str | Column) -> Column:
     return F.array_remove(parts, "")
 
 
+def _row(id: str, text: str) -> Column:
+    """What tells rows apart: their id, and their text where rows share an id."""
+    return F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
+
+
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
-    return docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "value"))
+    return docs.where(F.col(id).isNotNull()).select(_row(id, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "value"))
 
 
 def _places(docs: DataFrame, id: str, text: str) -> DataFrame:
@@ -93,7 +98,7 @@ def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, min_words: int = 5) -> DataFrame:
-    """``(id, repeats)``: the numbers, from 0, of the lines that an earlier line nearly repeats.
+    """``(id, row, repeats)``: the numbers, from 0, of the lines that an earlier line nearly repeats.
 
     Lines are compared without case and punctuation.  Two are linked if they
     are equal then, or if at least ``similarity`` of their words stay in
@@ -101,7 +106,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
     MinHash, which misses few (see ``BANDS``).  Of each connected group
     the first line stays, by document id and line number.  Lines of fewer than
     ``min_words`` words repeat equal ones only.  Blank lines never count as
-    repeats, nor do those of rows without an id.
+    repeats, nor do those of rows without an id.  ``row`` tells rows apart that
+    share an id but not a text; rows equal in both count as one.
     """
     places = stored(_places(docs, id, text), "lines")
     lines = stored(
@@ -117,7 +123,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
     grouped = grouped.select("line", "first", F.coalesce("component", "line").alias("group"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"))
     repeats = places.join(grouped.join(kept, "group").select("line", "kept"), "line").where(F.struct("doc", "at") != F.col("kept"))
-    return repeats.groupBy(F.col("doc").alias(id)).agg(F.collect_set("at").alias("repeats"))
+    found = repeats.groupBy("doc").agg(F.collect_set("at").alias("repeats"))
+    return found.select(F.col("doc.id").alias(id), F.col("doc").alias("row"), "repeats")
 
 
 def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -127,6 +134,6 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
     """
     found = repeated_lines(docs, id, text, similarity, min_words)
     cut = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_repeats", i))
-    joined = docs.join(found.select(F.col(id).alias("_doc"), F.col("repeats").alias("_repeats")), F.col(id) == F.col("_doc"), "left")
+    joined = docs.join(found.select(F.col("row").alias("_doc"), F.col("repeats").alias("_repeats")), _row(id, text) == F.col("_doc"), "left")
     left = joined.withColumn(text, F.when(F.col("_repeats").isNull(), F.col(text)).otherwise(F.array_join(cut, "\n")))
     return left.where(F.col("_repeats").isNull() | (F.trim(text) != "")).select(docs.columns)

@@ -54,7 +54,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """How many lines of each document nearly repeat an earlier line, and which."""
     docs = _table(spark, folder, "documents")
     lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
-    found = docs.select("doc_id", F.when(F.col("text").isNull(), F.lit(0)).otherwise(lines).alias("n_lines")).join(repeated_lines(docs), "doc_id", "left")
+    found = docs.select("doc_id", F.when(F.col("text").isNull(), F.lit(0)).otherwise(lines).alias("n_lines")).join(repeated_lines(docs).drop("row"), "doc_id", "left")
     repeats = F.coalesce(F.array_sort("repeats"), F.array().cast("array<int>"))
     return found.select("doc_id", "n_lines", F.size(repeats).cast("long").alias("n_removed"), repeats.alias("removed_lines"))
 

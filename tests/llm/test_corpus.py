@@ -100,7 +100,8 @@ def test_mix_of_no_rows(spark):
 
 def test_mix_stage_returns_each_row_once(spark):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (1, "d e", "x"), (None, "f g h", "x"), (None, "i j", "y"), (2, "k l", "y"), (3, None, "y")]
-    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({"target": F.lit("x"), "taken": F.lit(1)})
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert mixed.columns == ["doc_id", "text", "source", "taken", "target", "places"]
     got = mixed.collect()
     assert Counter(r[:3] for r in got) == Counter(r for r in rows if r[1])
@@ -206,3 +207,17 @@ def test_licences(spark):
     assert got[4] == got[5] == (0, 0, None, None, "", "", 0.0)
     assert got[6][5] == "" and got[7][5] == "cc-by-nc"
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_pipeline_over_a_small_corpus(spark, tmp_path):
+    rng = random.Random(3)
+    words = {"en": "the and that with for this from have not are house garden river".split(), "de": "und der die das nicht ist mit für auf über haus garten fluss".split()}
+    say = lambda lang, k: " ".join(rng.choices(words[lang], k=k)) + f" {rng.randrange(10**9)}"
+    item = " ".join(f"question{i}" for i in range(12))
+    rows = [(i, "\n".join(say(lang, 30) for _ in range(4)), lang, f"s{i % 3}") for i in range(60) for lang in [("en", "de")[i % 2]]]
+    rows += [(100, rows[0][1], "en", "s1"), (101, "1234 %%", "en", "s1"), (102, None, None, None), (103, f"{say('en', 60)} {item} {say('en', 60)}", "en", "s2")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert not {100, 101, 102} & got.keys() and len(got) >= 50
+    assert "question" not in got.get(103, "") and all(got[i] == text for i, text, *_ in rows[:60] if i in got)

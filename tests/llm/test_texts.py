@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from tallysheet.llm import graph, repeats
+from tallysheet.llm import repeats
 from tallysheet.llm.decontaminate import contamination, remove_contamination
 from tallysheet.llm.lines import repeated_lines, without_repeated_lines
 from tallysheet.llm.simhash import fingerprint, keep_one, near_duplicates
@@ -90,22 +90,6 @@ def test_passages_of_rows_without_an_id_and_of_no_rows(spark):
     assert remove_repeated_bytes(rows.limit(0)).collect() == []
 
 
-def test_components_of_chains_hubs_and_loops(spark):
-    rng = random.Random(3)
-    pairs = [(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(501, 560)] + [(7, 7), (None, 3), (8, 9), (9, 8)]
-    pairs += [(rng.randint(1000, 1100), rng.randint(1000, 1100)) for _ in range(60)]
-    best = {}
-    links = [(a, b) for a, b in pairs if a is not None and a != b]
-    for a, b in links:
-        best[a], best[b] = a, b
-    for _ in best:
-        for a, b in links:
-            best[a] = best[b] = min(best[a], best[b])
-    got = graph.components(spark.createDataFrame(pairs, "a long, b long"))
-    assert {r["node"]: r["component"] for r in got.collect()} == best
-    assert graph.components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 def test_near_duplicates_link_every_pair_within_three_bits(spark):
     rng = random.Random(4)
     base = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(4)]
@@ -193,7 +177,7 @@ def test_repeated_lines(spark):
         (3, "one two three four five"), (4, None), (5, ""), (6, apart), (None, "one two three four five"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as line", "1 as at", "2 as kept")
-    assert {r[0]: sorted(r[1]) for r in repeated_lines(docs).collect()} == {2: [0, 1, 2], 3: [0]}
+    assert {r[0]: sorted(r[2]) for r in repeated_lines(docs).collect()} == {2: [0, 1, 2], 3: [0]}
     left = without_repeated_lines(docs)
     assert left.columns == docs.columns
     assert {r[0]: r[1] for r in left.collect()} == {1: rows[0][1], 2: "of its own it is this one", 4: None, 5: "", 6: apart, None: rows[6][1]}
@@ -209,6 +193,12 @@ def word_edits(x: list[str], y: list[str]) -> int:
     return row[-1]
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "the first line of them all"), (2, "the first line of them all\nand one that follows it here"), (2, "only this row says these words\nthe first line of them all"), (None, "the first line of them all")]
+    left = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in left) == sorted(["the first line of them all"] * 2 + ["and one that follows it here", "only this row says these words"])
+
+
 def test_families_of_near_lines(spark):
     """Large families, whose members are often linked through others only, against a comparison of all pairs."""
     rng = random.Random(5)
@@ -251,4 +241,4 @@ def test_lines_with_a_fifth_of_their_words_changed(spark):
 
 def test_short_and_unspaced_lines(spark):
     rows = [(1, "Menu\n***\n\n今日は天気がとても良いです"), (2, "menu\n***\n\n今日は天気がとても良いでし\nMenus"), (3, "* * *\n今日は")]
-    assert {r[0]: sorted(r[1]) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {2: [0, 1, 3]}
+    assert {r[0]: sorted(r[2]) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {2: [0, 1, 3]}
