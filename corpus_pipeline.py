@@ -42,8 +42,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the places that they take in the mix; those that it doesn't take go."""
-    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    """Documents with the places that they take in the mix; those that it doesn't take go.
+
+    The mix's columns ``taken``, ``target`` and ``places`` replace any of those names.
+    """
+    docs = stored(docs.drop("taken", "target", "places").withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
     places = mix(docs, row="_row").where("taken > 0").select("_row", "taken", "target", "places")
     return docs.join(places, "_row").drop("_row")
 
