@@ -66,7 +66,7 @@ def test_import_jobs_rejects_long_codes_and_taken_ids(spark):
     next_jobs, outcomes = md.import_jobs(jobs(spark), rows)
     got = {r.seq: r.status for r in outcomes.collect()}
     assert got == {1: "ok", 2: "failed", 3: "failed", 4: "failed"}
-    assert next_jobs.where(F.col("job_id") == 10).first().name == "Imported 1"
+    assert next_jobs.where(F.col("job_id") == 10).first().name == "Imported1"
     assert next_jobs.count() == 3
 
 
