@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.llm.texts import stored
-from tallysheet.operators.common import bounded_broadcast
 from tallysheet.operators.graph import components
 
 # Lines are compared if they agree in both MinHashes of a band, taken over pairs of neighbouring words.
@@ -18,8 +17,6 @@ BANDS = 24
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F[^\x00-\x7F\p{L}\p{N}]]+"
 # Letters of scripts that put no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-# Lines, as hashes with their first places, that are sent to every executor to fetch their texts.
-BROADCAST_LINES = 500_000
 
 
 def words_of(line: str | Column) -> Column:
@@ -35,32 +32,39 @@ def _row(id: str, text: str) -> Column:
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
-    return docs.where(F.col(id).isNotNull()).select(_row(id, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "value"))
+    """``doc, at, value`` of all lines that aren't blank, with their words as ``own``."""
+    lines = docs.where(F.col(id).isNotNull()).select(_row(id, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "value"))
+    return lines.where(F.col("value").rlike(r"\S")).select("doc", "at", "value", words_of("value").alias("own"))
 
 
 def _places(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``doc, at, line`` (a hash of its words, or of its signs if it has none) and ``words`` (their number) of all lines that aren't blank."""
-    lines = _lines(docs, id, text).where(F.col("value").rlike(r"\S")).select("doc", "at", "value", words_of("value").alias("own"))
+    """``doc, at, line`` (a hash of its words, or of its signs if it has none) of all lines that aren't blank."""
     signs = F.xxhash64(F.regexp_replace("value", r"\s+", " "))
-    return lines.select("doc", "at", F.when(F.size("own") > 0, F.xxhash64("own")).otherwise(signs).alias("line"), F.size("own").alias("words"))
+    return _lines(docs, id, text).select("doc", "at", F.when(F.size("own") > 0, F.xxhash64("own")).otherwise(signs).alias("line"))
 
 
-def _as_letters(words: Column) -> Column:
+def _as_letters(words: str | Column) -> Column:
     """A string with one character for each word, so that ``levenshtein`` counts words that differ."""
     code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(20_000)) + 0x4E00)
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
-    """``key, line, words``: each line under a key for each band."""
+    """``key, line, words``: each line under a key for each band, where another line has the same key.
+
+    The hashes of a line are made where its text lies, and keys are shuffled
+    once: what tells shared keys from others reads the same exchange.
+    """
     letters = F.split("value", "")
-    pairs = texts.select("line", "words", F.inline(F.arrays_zip(letters.alias("a"), F.slice(letters, 2, F.greatest("words", F.lit(1))).alias("b"))))
-    hashed = pairs.select("line", "words", F.xxhash64("a", "b").alias("h"))
+    pairs = texts.repartition("line").select("line", F.inline(F.arrays_zip(letters.alias("a"), F.slice(letters, 2, F.greatest("words", F.lit(1))).alias("b"))))
+    hashed = pairs.select("line", F.xxhash64("a", "b").alias("h"))
     # The hash nearest to a fixed number, by XOR, is as good as the least one of another hash function.
     seeds = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(2 * BANDS)]
-    least = hashed.groupBy("line", "words").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(seeds)))
+    least = hashed.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(seeds)))
     keys = F.array(*(F.xxhash64(F.lit(i), f"m{i}", f"m{i + BANDS}") for i in range(BANDS)))
-    return least.select(F.explode(keys).alias("key"), "line", "words")
+    keyed = least.select(F.explode(keys).alias("key"), "line").repartition("key")
+    several = keyed.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("key")
+    return keyed.join(several.hint("merge"), "key", "left_semi").join(texts.select("line", "words"), "line")
 
 
 def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -74,11 +78,7 @@ def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """
     edits = lambda x, y: F.floor(F.greatest(x, y) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
     left, heads, found = lines.withColumn("tree", F.col("line")), 1, []
-    while True:
-        several = left.groupBy("key").agg(F.min("tree").alias("least"), F.max("tree").alias("most")).where("least < most").select("key")
-        left = stored(left.join(several, "key", "left_semi"), "lines-left")
-        if left.isEmpty():
-            break
+    while not left.isEmpty():
         head = left.groupBy("key", F.expr(f"pmod(line, {heads})").alias("part")).agg(F.min(F.struct("line", "words", "tree")).alias("head")).drop("part")
         # Lengths that differ by more than the edits allowed need no comparison.
         other = (F.col("tree") != F.col("head.tree")) & (F.abs(F.col("words") - F.col("head.words")) <= edits("words", "head.words"))
@@ -93,6 +93,8 @@ def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         joined = links.groupBy("key", "line").agg(F.min("tree").alias("joined"))
         left = left.join(head.select("key", "head.line"), ["key", "line"], "left_anti").join(joined, ["key", "line"], "left")
         left = left.withColumn("tree", F.least("tree", "joined")).drop("joined")
+        several = left.groupBy("key").agg(F.min("tree").alias("least"), F.max("tree").alias("most")).where("least < most").select("key")
+        left = stored(left.join(several, "key", "left_semi"), "lines-left")
         heads *= 2
     return reduce(DataFrame.union, found, lines.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0))
 
@@ -111,12 +113,11 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
     """
     places = stored(_places(docs, id, text), "lines")
     lines = stored(
-        places.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"), F.min("words").alias("words")),
+        places.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")),
         "lines-once",
     )
-    wanted = lines.where(F.col("words") >= min_words).select("line", "words", "first.*")
-    texts = _lines(docs, id, text).join(bounded_broadcast(wanted, BROADCAST_LINES), ["doc", "at"])
-    texts = stored(texts.select("line", "words", _as_letters(words_of("value")).alias("value")).dropDuplicates(["line"]), "line-texts")
+    long = _lines(docs, id, text).where(F.size("own") >= min_words)
+    texts = stored(long.select(F.xxhash64("own").alias("line"), F.size("own").alias("words"), _as_letters("own").alias("value")).dropDuplicates(["line"]), "line-texts")
     groups = components(_links(stored(_keyed(texts), "lines-keyed"), texts, similarity))
 
     grouped = lines.join(groups, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null")
