@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallysheet.llm.texts import stored
@@ -22,7 +22,12 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 def words_of(line: str | Column) -> Column:
     """Runs of letters and digits in lower case; in scripts without spaces, each letter is a word."""
     lower = F.lower(line)
-    parts = F.when(lower.rlike(UNSPACED), F.split(lower, f"{NOT_WORD}|(?<={UNSPACED})|(?={UNSPACED})")).otherwise(F.split(lower, NOT_WORD))
+    # Most lines need the first, quickest pattern alone.
+    parts = (
+        F.when(~lower.rlike(r"[^\x00-\x7F]"), F.split(lower, "[^a-z0-9]+"))
+        .when(lower.rlike(r"[^\x00-\u0DFF]") & lower.rlike(UNSPACED), F.split(lower, f"{NOT_WORD}|(?<={UNSPACED})|(?={UNSPACED})"))
+        .otherwise(F.split(lower, NOT_WORD))
+    )
     return F.array_remove(parts, "")
 
 
@@ -52,19 +57,20 @@ def _as_letters(words: str | Column) -> Column:
 def _keyed(texts: DataFrame) -> DataFrame:
     """``key, line, words``: each line under a key for each band, where another line has the same key.
 
-    The hashes of a line are made where its text lies, and keys are shuffled
-    once: what tells shared keys from others reads the same exchange.
+    The hashes of a line are made where its text lies, so only keys are
+    shuffled, once.  A key of very many lines spills to disk, 20 bytes a line.
     """
     letters = F.split("value", "")
-    pairs = texts.repartition("line").select("line", F.inline(F.arrays_zip(letters.alias("a"), F.slice(letters, 2, F.greatest("words", F.lit(1))).alias("b"))))
-    hashed = pairs.select("line", F.xxhash64("a", "b").alias("h"))
+    pairs = texts.repartition("line").select("line", "words", F.inline(F.arrays_zip(letters.alias("a"), F.slice(letters, 2, F.greatest("words", F.lit(1))).alias("b"))))
+    hashed = pairs.select("line", "words", F.xxhash64("a", "b").alias("h"))
     # The hash nearest to a fixed number, by XOR, is as good as the least one of another hash function.
     seeds = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(2 * BANDS)]
-    least = hashed.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(seeds)))
+    least = hashed.groupBy("line", "words").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(seeds)))
     keys = F.array(*(F.xxhash64(F.lit(i), f"m{i}", f"m{i + BANDS}") for i in range(BANDS)))
-    keyed = least.select(F.explode(keys).alias("key"), "line").repartition("key")
-    several = keyed.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("key")
-    return keyed.join(several.hint("merge"), "key", "left_semi").join(texts.select("line", "words"), "line")
+    keyed = least.select(F.explode(keys).alias("key"), "line", "words")
+    same = Window.partitionBy("key")
+    ends = {"least": F.min("line").over(same), "most": F.max("line").over(same)}
+    return keyed.withColumns(ends).where("least < most").drop(*ends)
 
 
 def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -116,8 +122,9 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", simi
         places.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")),
         "lines-once",
     )
-    long = _lines(docs, id, text).where(F.size("own") >= min_words)
-    texts = stored(long.select(F.xxhash64("own").alias("line"), F.size("own").alias("words"), _as_letters("own").alias("value")).dropDuplicates(["line"]), "line-texts")
+    every = _lines(docs, id, text).select(F.xxhash64("own").alias("line"), F.size("own").alias("words"), _as_letters("own").alias("value"))
+    # Short lines go last: a filter before would part all texts into words twice.
+    texts = stored(every.dropDuplicates(["line"]).where(F.col("words") >= min_words), "line-texts")
     groups = components(_links(stored(_keyed(texts), "lines-keyed"), texts, similarity))
 
     grouped = lines.join(groups, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null")
