@@ -78,9 +78,10 @@ def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
     Each round compares some lines of a key, twice as many as the round before,
     with all others there, and is done with them.  Lines found similar take over
-    the smallest ``tree`` among them.  Lines of one tree are connected already and not compared
-    again, and a key is done when it has one tree.  So a family of nearly equal
-    lines costs a few comparisons a line, and no similar pair is missed.
+    the smallest ``tree`` among them, under all their keys.  Lines of one tree
+    are connected already and not compared again, and a key is done when it has
+    one tree.  So a family of nearly equal lines costs a few comparisons a line,
+    and no similar pair is missed.
     """
     edits = lambda x, y: F.floor(F.greatest(x, y) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
     left, heads, found = lines.withColumn("tree", F.col("line")), 1, []
@@ -96,8 +97,8 @@ def _links(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         )
         links = stored(asked.join(pairs, ["line", "a"]), "line-links")
         found.append(links.select("a", F.col("line").alias("b")).distinct())
-        joined = links.groupBy("key", "line").agg(F.min("tree").alias("joined"))
-        left = left.join(head.select("key", "head.line"), ["key", "line"], "left_anti").join(joined, ["key", "line"], "left")
+        joined = links.groupBy("line").agg(F.min("tree").alias("joined"))
+        left = left.join(head.select("key", "head.line"), ["key", "line"], "left_anti").join(joined, "line", "left")
         left = left.withColumn("tree", F.least("tree", "joined")).drop("joined")
         several = left.groupBy("key").agg(F.min("tree").alias("least"), F.max("tree").alias("most")).where("least < most").select("key")
         left = stored(left.join(several, "key", "left_semi"), "lines-left")
