@@ -82,12 +82,14 @@ def _read_upload(spark: SparkSession, path: str, schema: T.StructType, folder: s
 
     Blank lines are skipped by the reader.  Lines with too many or too few
     fields are written to ``malformed`` under ``folder`` and not returned.
+    The files may lie anywhere, also in ``folder``: numbered rows go to a new
+    folder of their own.
     """
     given = T.StructType([*schema.fields, T.StructField("line", T.StringType())])
     options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "columnNameOfCorruptRecord": "line"}
     place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at")]
     rows = spark.read.schema(given).options(**options).csv(path).select(*given.names, *place)
-    numbered = write_version(number_rows(rows, ["_file", "_block", "_at"], "seq"), f"{folder}/upload")
+    numbered = write_version(number_rows(rows, ["_file", "_block", "_at"], "seq"), run_dir(spark, "numbered_upload"))
     write_version(numbered.where("line is not null").select("seq", F.col("_file").alias("file"), "line"), f"{folder}/malformed")
     return numbered.where("line is null").select(*schema.names, "seq")
 

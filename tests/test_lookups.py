@@ -72,6 +72,15 @@ def test_rule_upload_applies_lines_in_file_order_and_sets_malformed_ones_aside(s
     assert [r["line"] for r in malformed] == ["TUN-1,8,1", "TUN-2,7,1,0,extra"]
 
 
+def test_rule_file_may_lie_in_the_folder_of_its_own_run(spark, tmp_path):
+    uploaded = spark.createDataFrame([("TUN-1", "9", "1", "0")], "job_code string, max_hours string, break_hours string, travel_hours string")
+    uploaded.write.option("header", True).csv(f"{tmp_path}/run/upload")
+    rules = spark.createDataFrame([("TUN-1", Decimal("11"), Decimal("1"), Decimal("0"), "Camp", 5)], JOB_RULES)
+    found = jobs.upload_job_rules(spark, f"{tmp_path}/run/upload", rules, f"{tmp_path}/run").collect()
+    assert [(r["job_code"], r["max_hours"]) for r in found] == [("TUN-1", Decimal("9"))]
+    assert spark.read.option("header", True).csv(f"{tmp_path}/run/upload").collect() == uploaded.collect()
+
+
 def test_deduction_upload_updates_and_inserts(spark, tmp_path):
     (tmp_path / "in.csv").write_text(
         "user_id,user_name,from_date,to_date,hours_per_day,remarks,department_id\n"
