@@ -91,6 +91,16 @@ def test_deduction_upload_updates_and_inserts(spark, tmp_path):
     assert {r["user_id"]: (r["user_name"], r["hours_per_day"]) for r in found} == {"AB1": ("Ida", Decimal("1.3")), "AB2": ("Bo", Decimal("2"))}
 
 
+def test_deduction_file_may_lie_in_the_folder_of_its_own_run(spark, tmp_path):
+    (tmp_path / "upload").mkdir()
+    (tmp_path / "upload/1.csv").write_text(
+        "user_id,user_name,from_date,to_date,hours_per_day,remarks,department_id\nAB2,Bo,2024-01-01,2024-01-31,2,,5\n"
+    )
+    (tmp_path / "upload/_SUCCESS").touch()
+    found = jobs.upload_deductions(spark, f"{tmp_path}/upload", spark.createDataFrame([], DEDUCTIONS), str(tmp_path)).collect()
+    assert [(r["user_id"], r["hours_per_day"]) for r in found] == [("AB2", Decimal("2"))]
+
+
 def test_outcomes_are_written_by_status(spark, tmp_path):
     write_outcomes(spark.createDataFrame([(1, "ok"), (2, "failed"), (3, "ok")], "seq int, status string"), f"{tmp_path}/out")
     assert sorted(int(r["seq"]) for r in spark.read.option("header", True).csv(f"{tmp_path}/out/status=ok").collect()) == [1, 3]
