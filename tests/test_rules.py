@@ -268,3 +268,11 @@ def test_results_do_not_depend_on_partitioning(spark):
             spark.conf.set("spark.sql.shuffle.partitions", key)
 
     assert run(3) == run(13)
+
+
+def test_replaced_days_are_never_broadcast_on_an_estimate(spark):
+    workers = spark.createDataFrame([("AB1", "Ida", True, 1, 5, 2, 1, 1, 1, None)], WORKERS)
+    january, february = (ts.roster_calendar(workers, D(a), D(b)) for a, b in (("2024-01-01", "2024-02-10"), ("2024-02-01", "2024-02-29")))
+    replaced = ts.replace_keys(january, february)
+    assert "Broadcast" not in replaced._jdf.queryExecution().executedPlan().toString()
+    assert replaced.count() == replaced.distinct().count() == 60
