@@ -152,14 +152,15 @@ def unpivot_plan(wide: DataFrame, id_cols: list[str] | None = None) -> DataFrame
 
     Non-empty cells become ``(user_id, work_date, job_code)``; when several
     rows plan one worker and date, the row with the highest ``seq`` wins.
+    A worker's rows are reduced to one before its dates become rows, so that
+    no more than the sheet itself is shuffled and sorted.
     """
     id_cols = id_cols or ["seq", "user_id"]
     dates = [c for c in wide.columns if c not in id_cols]
-    long = wide.unpivot(id_cols, dates, "day", "job_code").where(~blank("job_code"))
-    return (
-        long.groupBy("user_id", F.to_date("day", "yyyy-MM-dd").alias("work_date"))
-        .agg(F.max_by(F.trim("job_code"), "seq").alias("job_code"))
-    )
+    cell = lambda c: F.when(~blank(F.col(f"`{c}`")), F.struct("seq", F.trim(F.col(f"`{c}`")).alias("job_code")))
+    latest = wide.groupBy("user_id").agg(*[F.max(cell(c)).getField("job_code").alias(c) for c in dates])
+    long = latest.unpivot("user_id", [F.col(f"`{c}`") for c in dates], "day", "job_code").where(F.col("job_code").isNotNull())
+    return long.select("user_id", F.to_date("day", "yyyy-MM-dd").alias("work_date"), "job_code")
 
 
 def fill_job_from_plan(job_time: DataFrame, plan: DataFrame) -> DataFrame:

@@ -219,6 +219,14 @@ def test_flatten_feed_round_trips_documents(spark):
     assert fd.bad_documents(docs).count() == 1
 
 
+def test_a_plan_is_shuffled_before_its_dates_become_rows(spark):
+    wide = spark.createDataFrame([(1, "WK1", "A", "B"), (2, "WK1", "C", " ")], "seq long, user_id string, `2024-01-01` string, `2024-01-02` string")
+    plan = fd.unpivot_plan(wide)
+    tree = plan._jdf.queryExecution().executedPlan().toString()
+    assert tree.index("Expand") < tree.index("Exchange")  # the tree names the last step first
+    assert sorted(r.job_code for r in plan.collect()) == ["B", "C"]
+
+
 def test_unpivot_plan_last_row_wins_and_fills_missing_jobs(spark):
     wide = spark.createDataFrame([
         (1, "WK1", "PRJ-1", "", "PRJ-2"),
