@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallysheet.functions.exprs import hhmm, minute_of_day
-from tallysheet.operators.common import unit_names
+from tallysheet.operators.common import spread, unit_names
 from tallysheet.policy import DEFAULT_POLICY, Policy
 
 IN, OUT = 0, 1
@@ -25,9 +25,8 @@ DAY_LIMIT = 100_000
 
 def processed_punches(punches: DataFrame) -> DataFrame:
     """Processed punches, one per (worker, direction, time)."""
-    return punches.where(F.col("processed")).select("user_id", "ts", "io_type").dropDuplicates(
-        ["user_id", "io_type", "ts"]
-    )
+    key = ["user_id", "io_type", "ts"]
+    return spread(punches.where(F.col("processed")).select("user_id", "ts", "io_type"), key).dropDuplicates(key)
 
 
 def select_punches(punches: DataFrame, workers: DataFrame, org_units: DataFrame, cutoff=None,
@@ -161,7 +160,8 @@ def pair_punches(punches: DataFrame, day_limit: int = DAY_LIMIT) -> DataFrame:
     worker-day never becomes one task.
     """
     days = punches.withColumn("work_date", F.to_date("ts"))
-    top = days.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    top, rows = days.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.sum("_n")).first()
+    days = spread(days, DAY, rows or 0)
     if top is None or top <= day_limit:
         return _pair_in_one_window(days)
     return _pair_in_chunks(days)
