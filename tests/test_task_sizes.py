@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallysheet.operators import common, punches
-from tallysheet.schemas import PUNCHES
+from tallysheet.plans import reports
+from tallysheet.schemas import JOB_TIME, LEAVES, PUNCHES, WORKERS
 
 
 @pytest.fixture(autouse=True)
@@ -32,3 +33,13 @@ def test_pairs_of_many_punches(spark):
     pairs = punches.pair_punches(punches.processed_punches(as_table(rows, PUNCHES)))
     assert pairs.count() == 2000 and pairs.where("hour(out_ts) - hour(in_ts) = 1").count() == 2000
     assert most_rows(pairs) < 200
+
+
+def test_grid_of_many_days(spark, tmp_path):
+    workers = spark.range(100).selectExpr("concat('W', id) as user_id", "'Ida' as name", "true as enabled", "1 as branch_id")
+    booked = workers.selectExpr("user_id", "date'2024-01-09' as work_date", "'TUN-1' as job_code", "60 as minutes")
+    for name, rows, schema in (("workers", workers, WORKERS), ("job_time", booked, JOB_TIME), ("leaves", booked.limit(0), LEAVES)):
+        as_table(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    grid = reports.timesheet_grid(spark, str(tmp_path))
+    assert grid.where("d09 = '1.0' and job_code = 'TUN-1'").count() == 100
+    assert most_rows(grid) < 50
