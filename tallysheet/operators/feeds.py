@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallysheet.functions.exprs import blank, job_code_inbound, job_code_outbound, personnel_no, personnel_no_legacy
+from tallysheet.operators.common import spread
 from tallysheet.policy import DEFAULT_POLICY
 
 
@@ -158,7 +159,8 @@ def unpivot_plan(wide: DataFrame, id_cols: list[str] | None = None) -> DataFrame
     id_cols = id_cols or ["seq", "user_id"]
     dates = [c for c in wide.columns if c not in id_cols]
     cell = lambda c: F.when(~blank(F.col(f"`{c}`")), F.struct("seq", F.trim(F.col(f"`{c}`")).alias("job_code")))
-    latest = wide.groupBy("user_id").agg(*[F.max(cell(c)).getField("job_code").alias(c) for c in dates])
+    # Ten cells take about as much memory as a row of a narrow table.
+    latest = spread(wide, ["user_id"], wide.count() * len(dates) // 10).groupBy("user_id").agg(*[F.max(cell(c)).getField("job_code").alias(c) for c in dates])
     long = latest.unpivot("user_id", [F.col(f"`{c}`") for c in dates], "day", "job_code").where(F.col("job_code").isNotNull())
     return long.select("user_id", F.to_date("day", "yyyy-MM-dd").alias("work_date"), "job_code")
 
@@ -171,7 +173,7 @@ def fill_job_from_plan(job_time: DataFrame, plan: DataFrame) -> DataFrame:
     """
     planned = plan.select("user_id", "work_date", F.col("job_code").alias("_planned"))
     missing = F.col("job_code").isNull()
-    return job_time.join(planned, ["user_id", "work_date"], "left").select(
+    return spread(job_time, ["user_id", "work_date"]).join(planned, ["user_id", "work_date"], "left").select(
         *[F.coalesce(F.col("job_code"), F.col("_planned")).alias("job_code") if c == "job_code" else F.col(c)
           for c in job_time.columns],
         (missing & F.col("_planned").isNotNull()).alias("filled"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallysheet.operators import common, punches
+from tallysheet.operators import common, feeds, punches
 from tallysheet.plans import reports
 from tallysheet.schemas import JOB_TIME, LEAVES, PUNCHES, WORKERS
 
@@ -43,3 +43,11 @@ def test_grid_of_many_days(spark, tmp_path):
     grid = reports.timesheet_grid(spark, str(tmp_path))
     assert grid.where("d09 = '1.0' and job_code = 'TUN-1'").count() == 100
     assert most_rows(grid) < 50
+
+
+def test_plan_for_many_entries(spark):
+    entries = as_table(spark.range(4000).selectExpr("concat('W', id) as user_id", "date'2024-01-09' as work_date", "60 as minutes"), JOB_TIME)
+    sheet = entries.selectExpr("1L as seq", "user_id", "'TUN-1' as `2024-01-09`", "' ' as `2024-01-10`")
+    filled = feeds.fill_job_from_plan(entries, feeds.unpivot_plan(sheet))
+    assert filled.where("filled and job_code = 'TUN-1'").count() == 4000
+    assert most_rows(filled) < 400
