@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tempfile
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 import xxhash
 
 from tallysheet.llm import repeats
 from tallysheet.llm.decontaminate import contamination, remove_contamination
-from tallysheet.llm.lines import repeated_lines, without_repeated_lines
+from tallysheet.llm.lines import repeated_lines, stored, without_repeated_lines
 from tallysheet.llm.simhash import fingerprint, keep_one, near_duplicates
 from tallysheet.llm.substrings import remove_repeated_words
 from tallysheet.llm.suffixes import remove_repeated_bytes
@@ -242,3 +244,19 @@ def test_lines_with_a_fifth_of_their_words_changed(spark):
 def test_short_and_unspaced_lines(spark):
     rows = [(1, "Menu\n***\n\n今日は天気がとても良いです"), (2, "menu\n***\n\n今日は天気がとても良いでし\nMenus"), (3, "* * *\n今日は")]
     assert {r[0]: sorted(r[2]) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {2: [0, 1, 3]}
+
+
+def test_storing_lines_leaves_no_shuffle_files(spark):
+    root = Path(spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir()))
+    files = lambda: set(root.glob("blockmgr-*/*/shuffle_*.data"))
+    before, rows = files(), spark.range(1000).repartition(3, "id")
+    rows.collect()
+    others = files()
+    assert others - before
+    stored(rows, "lines")
+    assert not files() - others
+
+
+def test_five_words_with_one_changed(spark):
+    rows = [(10 * i + at, " ".join(f"w{i}x{j}" if j != at - 1 else f"new{i}" for j in range(5))) for i in range(10) for at in (0, 3)]
+    assert {r[0] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {10 * i + 3 for i in range(10)}
