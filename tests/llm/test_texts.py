@@ -13,7 +13,7 @@ import xxhash
 
 from tallysheet.llm import repeats
 from tallysheet.llm.decontaminate import contamination, remove_contamination
-from tallysheet.llm.lines import repeated_lines, stored, without_repeated_lines
+from tallysheet.llm.lines import _keyed, _places, _with_company, repeated_lines, stored, without_repeated_lines
 from tallysheet.llm.simhash import fingerprint, keep_one, near_duplicates
 from tallysheet.llm.substrings import remove_repeated_words
 from tallysheet.llm.suffixes import remove_repeated_bytes
@@ -260,3 +260,14 @@ def test_storing_lines_leaves_no_shuffle_files(spark):
 def test_five_words_with_one_changed(spark):
     rows = [(10 * i + at, " ".join(f"w{i}x{j}" if j != at - 1 else f"new{i}" for j in range(5))) for i in range(10) for at in (0, 3)]
     assert {r[0] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {10 * i + 3 for i in range(10)}
+
+
+def test_unrelated_lines_that_share_a_run_are_not_compared(spark):
+    rng = random.Random(13)
+    say = lambda k: " ".join(f"w{rng.randrange(10**4)}" for _ in range(k))
+    rows = [(i, f"{say(15)} according to everybody {say(15)}") for i in range(300)]
+    rows += [(1000, rows[0][1].replace("everybody", "nobody")), (1001, rows[1][1] + " indeed")]
+    places = _places(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 5)
+    keyed = _keyed(places, places.select("line", "words", "bits0", "bits1").distinct())
+    assert keyed.select("line").distinct().count() > 50
+    assert _with_company(keyed, 0.8).select("line").distinct().count() == 4
